@@ -1,0 +1,2 @@
+-- cohort_retention
+SELECT * FROM cohort_retention
