@@ -1,0 +1,3 @@
+-- Cohort retention for month offsets 0..12 with year and 'yyyy-MM' label.
+SELECT *, CAST(year(cohort_month) AS INTEGER) AS cohort_year, strftime(cohort_month, '%Y-%m') AS cohort_label
+FROM cohort_retention WHERE month_index <= 12

@@ -1,0 +1,17 @@
+-- One row per cohort with retention at offsets 0..12 as columns.
+SELECT strftime(cohort_month, '%Y-%m') AS cohort_label, CAST(year(cohort_month) AS INTEGER) AS cohort_year,
+       max(CASE WHEN month_index = 0 THEN retention_rate END) AS m0,
+       max(CASE WHEN month_index = 1 THEN retention_rate END) AS m1,
+       max(CASE WHEN month_index = 2 THEN retention_rate END) AS m2,
+       max(CASE WHEN month_index = 3 THEN retention_rate END) AS m3,
+       max(CASE WHEN month_index = 4 THEN retention_rate END) AS m4,
+       max(CASE WHEN month_index = 5 THEN retention_rate END) AS m5,
+       max(CASE WHEN month_index = 6 THEN retention_rate END) AS m6,
+       max(CASE WHEN month_index = 7 THEN retention_rate END) AS m7,
+       max(CASE WHEN month_index = 8 THEN retention_rate END) AS m8,
+       max(CASE WHEN month_index = 9 THEN retention_rate END) AS m9,
+       max(CASE WHEN month_index = 10 THEN retention_rate END) AS m10,
+       max(CASE WHEN month_index = 11 THEN retention_rate END) AS m11,
+       max(CASE WHEN month_index = 12 THEN retention_rate END) AS m12
+FROM cohort_retention WHERE month_index <= 12
+GROUP BY cohort_month
