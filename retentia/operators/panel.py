@@ -48,44 +48,45 @@ def dim_date(spine: DataFrame) -> DataFrame:
     return spine.withColumn("is_weekend", F.dayofweek("date_day").isin(1, 7))
 
 
-def _clipped_periods(periods: DataFrame, params: RetentionParams) -> DataFrame:
-    """Periods clipped to the calendar, an open end counting as as_of."""
-    eff_end = F.coalesce(F.col("end_date"), F.lit(params.as_of))
-    s = F.greatest(F.col("start_date"), F.lit(params.spine_start))
-    e = F.least(eff_end, F.lit(params.spine_end))
-    return periods.select("customer_id", s.alias("s"), e.alias("e")).filter(F.col("s") <= F.col("e"))
+def _events(*events: Column) -> Column:
+    """Explode (day, delta...) structs, skipping the NULL ones: one pass over
+    the input emits all of a row's events, instead of a union of two scans."""
+    return F.explode(F.filter(F.array(*events), lambda e: e.isNotNull()))
 
 
-def activity_runs(master: DataFrame, periods: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:
+def activity_runs(
+    periods: DataFrame, customer_ids: DataFrame | None = None, params: RetentionParams = DEFAULT
+) -> DataFrame:
     """Runs of days with a constant number of covering periods, per customer.
 
-    Columns: customer_id, run_start, run_end, subscription_count. The runs of
-    a master customer with first_seen_date <= spine_end tile its panel days
-    exactly, from the later of first_seen_date and spine_start to spine_end.
-
-    Sweep: +1 on a clipped period's first day, -1 the day after its last, and
-    a 0 anchor on the customer's first panel day. Events are summed per
-    (customer, day) before the window, which bounds a customer's window
-    partition by the calendar length however many periods it has. Customers
-    without an anchor (ids absent from customers) are dropped.
+    Columns: customer_id, run_start, run_end, subscription_count. For a
+    customer of customer_ids whose first period starts on or before
+    spine_end, the runs tile its panel days exactly: from the later of its
+    first start and spine_start, to spine_end.
+
+    Sweep: each period clipped to the calendar (an open end counting as
+    as_of) adds +1 on its first day and -1 the day after its last. A period
+    starting inside or before the calendar also marks its first calendar day
+    (delta 0), so the earliest event of a customer is its first panel day even
+    when no period covers it. Events are summed per (customer, day) before the
+    window, which bounds a customer's window partition by the calendar length
+    however many periods it has. Ids absent from customer_ids (when given)
+    are dropped by a semi join.
     """
     end = F.lit(params.spine_end)
-    cov = _clipped_periods(periods, params)
-    opens = cov.select("customer_id", F.col("s").alias("day"), F.lit(1).alias("delta"), F.lit(0).alias("anchor"))
-    closes = cov.filter(F.col("e") < end).select(
-        "customer_id", F.date_add("e", 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("anchor")
-    )
-    anchors = master.filter(F.col("first_seen_date").isNotNull() & (F.col("first_seen_date") <= end)).select(
-        "customer_id",
-        F.greatest(F.col("first_seen_date"), F.lit(params.spine_start)).alias("day"),
-        F.lit(0).alias("delta"),
-        F.lit(1).alias("anchor"),
+    eff_end = F.coalesce(F.col("end_date"), F.lit(params.as_of))
+    s = F.greatest(F.col("start_date"), F.lit(params.spine_start))
+    e = F.least(eff_end, end)
+    covers = s <= e
+    first = F.when(
+        F.col("start_date") <= end,
+        F.struct(s.alias("day"), F.when(covers, 1).otherwise(0).alias("delta")),
     )
+    close = F.when(covers & (e < end), F.struct(F.date_add(e, 1).alias("day"), F.lit(-1).alias("delta")))
     events = (
-        opens.unionByName(closes)
-        .unionByName(anchors)
-        .groupBy("customer_id", "day")
-        .agg(F.sum("delta").alias("delta"), F.max("anchor").alias("anchor"))
+        periods.select("customer_id", _events(first, close).alias("ev"))
+        .groupBy("customer_id", F.col("ev.day").alias("day"))
+        .agg(F.sum("ev.delta").alias("delta"))
     )
     w = Window.partitionBy("customer_id").orderBy("day")
     runs = events.select(
@@ -93,9 +94,10 @@ def activity_runs(master: DataFrame, periods: DataFrame, params: RetentionParams
         F.col("day").alias("run_start"),
         F.coalesce(F.date_sub(F.lead("day").over(w), 1), end).alias("run_end"),
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("subscription_count"),
-        F.max("anchor").over(Window.partitionBy("customer_id")).alias("in_master"),
     )
-    return runs.filter(F.col("in_master") == 1).drop("in_master")
+    if customer_ids is None:
+        return runs
+    return runs.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
 
 
 def runs_with_attributes(runs: DataFrame, master: DataFrame) -> DataFrame:
@@ -162,14 +164,15 @@ def daily_counts(runs: DataFrame, params: RetentionParams = DEFAULT, by: tuple[s
     by = list(by)
     end = F.lit(params.spine_end)
     act = _active()
-    opens = runs.select(*by, F.col("run_start").alias("day"), F.lit(1).alias("d_panel"), act.alias("d_active"))
-    closes = runs.filter(F.col("run_end") < end).select(
-        *by, F.date_add("run_end", 1).alias("day"), F.lit(-1).alias("d_panel"), (-act).alias("d_active")
+    open_ev = F.struct(F.col("run_start").alias("day"), F.lit(1).alias("d_panel"), act.alias("d_active"))
+    close_ev = F.when(
+        F.col("run_end") < end,
+        F.struct(F.date_add("run_end", 1).alias("day"), F.lit(-1).alias("d_panel"), (-act).alias("d_active")),
     )
     deltas = (
-        opens.unionByName(closes)
-        .groupBy(*by, "day")
-        .agg(F.sum("d_panel").alias("d_panel"), F.sum("d_active").alias("d_active"))
+        runs.select(*by, _events(open_ev, close_ev).alias("ev"))
+        .groupBy(*by, F.col("ev.day").alias("day"))
+        .agg(F.sum("ev.d_panel").alias("d_panel"), F.sum("ev.d_active").alias("d_active"))
     )
     grid = (
         deltas.groupBy(*by)

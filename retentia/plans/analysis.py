@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from retentia.operators import durations, survival, trends
 from retentia.params import DEFAULT
-from retentia.plans.build import RetentionBuild
+from retentia.plans.build import RetentionBuild, job_build
 
 
 def _build(spark: SparkSession, base: str) -> RetentionBuild:
-    return RetentionBuild.from_path(spark, base, DEFAULT)
+    return job_build(spark, base)
 
 
 def daily_trend_frame(b: RetentionBuild) -> DataFrame:

@@ -14,18 +14,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentia.operators import cohorts, customers, intervals, panel, staging
 from retentia.params import DEFAULT, RetentionParams
+from retentia.plans.store import materialise
+from retentia.session import run_dir
 from retentia.sources import read_raw_tables
 
 
 class RetentionBuild:
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], params: RetentionParams = DEFAULT):
+    """Models of one build.
+
+    With a work_dir (a folder on storage shared by the cluster), the two
+    models every later step reads several times, the subscription periods
+    and the customer master, are written there once and read back: later
+    plans scan a compact table instead of re-running the activity shuffle and
+    window in each branch, and the lineage is cut, so a lost executor never
+    forces a recomputation from the raw tables. Without it every model stays
+    lazy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: dict[str, DataFrame],
+        params: RetentionParams = DEFAULT,
+        work_dir: str | None = None,
+    ):
         self.spark = spark
         self.raw = raw
         self.params = params
+        self.work_dir = work_dir
 
     @classmethod
-    def from_path(cls, spark: SparkSession, base: str, params: RetentionParams = DEFAULT, fmt: str = "parquet"):
-        return cls(spark, read_raw_tables(spark, base, fmt=fmt), params)
+    def from_path(
+        cls,
+        spark: SparkSession,
+        base: str,
+        params: RetentionParams = DEFAULT,
+        fmt: str = "parquet",
+        work_dir: str | None = None,
+    ):
+        return cls(spark, read_raw_tables(spark, base, fmt=fmt), params, work_dir)
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.work_dir is None:
+            return df
+        return materialise(self.spark, df, f"{self.work_dir}/{name}")
 
     # staging
     @cached_property
@@ -51,12 +83,13 @@ class RetentionBuild:
     # intermediate
     @cached_property
     def subscription_periods(self) -> DataFrame:
-        return intervals.subscription_periods(self.valid_activity, self.params)
+        return self._keep(intervals.subscription_periods(self.valid_activity, self.params), "subscription_periods")
 
     @cached_property
     def customer_master(self) -> DataFrame:
         summary = customers.activity_summary_from_periods(self.subscription_periods, self.params)
-        return customers.master_from_summary(self.stg_customers, self.stg_acq_orders, summary, self.params)
+        master = customers.master_from_summary(self.stg_customers, self.stg_acq_orders, summary, self.params)
+        return self._keep(master, "customer_master")
 
     @cached_property
     def cohort_month(self) -> DataFrame:
@@ -66,13 +99,15 @@ class RetentionBuild:
     def date_spine(self) -> DataFrame:
         return panel.date_spine(self.spark, self.params)
 
-    @cached_property
-    def activity_runs(self) -> DataFrame:
-        return panel.activity_runs(self.customer_master, self.subscription_periods, self.params)
-
     @cached_property
     def runs_attr(self) -> DataFrame:
-        return panel.runs_with_attributes(self.activity_runs, self.customer_master)
+        """Activity runs of master customers with their master attributes."""
+        runs = panel.activity_runs(self.subscription_periods, None, self.params)
+        return panel.runs_with_attributes(runs, self.customer_master)
+
+    @property
+    def activity_runs(self) -> DataFrame:
+        return self.runs_attr
 
     @cached_property
     def customer_day_activity(self) -> DataFrame:
@@ -126,3 +161,9 @@ class RetentionBuild:
             "fct_subscription_period": self.fct_subscription_period,
             "cohort_retention": self.cohort_retention,
         }
+
+
+def job_build(spark: SparkSession, base: str, params: RetentionParams = DEFAULT) -> RetentionBuild:
+    """A build over the raw tables in `base`, keeping its shared models in a
+    fresh folder under the session's shared folder (spark.checkpoint.dir)."""
+    return RetentionBuild.from_path(spark, base, params, work_dir=run_dir(spark, "build"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from retentia.functions import label_or_unknown, ratio4
 from retentia.operators import cohorts
 from retentia.params import DEFAULT
-from retentia.plans.build import RetentionBuild
+from retentia.plans.build import RetentionBuild, job_build
 
 
 def _build(spark: SparkSession, base: str) -> RetentionBuild:
-    return RetentionBuild.from_path(spark, base, DEFAULT)
+    return job_build(spark, base)
 
 
 def active_customers_daily(spark: SparkSession, base: str) -> DataFrame:

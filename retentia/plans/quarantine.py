@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions import blank_to_null, canonical_country, clean_trim
 from retentia.params import DEFAULT, RetentionParams
-from retentia.plans.build import RetentionBuild
+from retentia.plans.build import RetentionBuild, job_build
 from retentia.plans.store import materialise
 from retentia.session import run_dir
 
@@ -55,15 +55,15 @@ def orphan_activity(stg_activity: DataFrame, stg_customers: DataFrame) -> DataFr
 
 
 def conflicting_customer_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    b = RetentionBuild.from_path(spark, base)
+    b = job_build(spark, base)
     return materialise(spark, conflicting_customers(b.raw["customers"]), run_dir(spark, "conflicting_customers"))
 
 
 def unknown_country_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    b = RetentionBuild.from_path(spark, base)
+    b = job_build(spark, base)
     return materialise(spark, unknown_countries(b.stg_customers, b.params), run_dir(spark, "unknown_countries"))
 
 
 def orphan_activity_exceptions(spark: SparkSession, base: str) -> DataFrame:
-    b = RetentionBuild.from_path(spark, base)
+    b = job_build(spark, base)
     return materialise(spark, orphan_activity(b.stg_activity, b.stg_customers), run_dir(spark, "orphan_activity"))
