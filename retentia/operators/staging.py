@@ -45,25 +45,28 @@ def stg_acq_orders(acq_orders: DataFrame, params: RetentionParams = DEFAULT) ->
     )
 
 
-def stg_activity(activity: DataFrame) -> DataFrame:
+def stg_activity(activity: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type and flag every raw activity row; no row is dropped.
 
     is_valid_interval is 0 for a blank customer or subscription id, a missing
     or unparseable start, or an end before the start. An unparseable end date
-    becomes NULL and so reads as an open term.
+    becomes NULL and so reads as an open term. Columns named in `keep` are
+    passed through unchanged after the typed ones.
     """
-    cid = clean_trim("customer_id")
-    sid = clean_trim("subscription_id")
     from_text = blank_to_null("from_date")
     from_date = parse_date("from_date")
-    to_date = parse_date("to_date")
-    typed = activity.select(
-        cid.alias("customer_id"),
-        sid.alias("subscription_id"),
+    typed_once = F.struct(
+        clean_trim("customer_id").alias("customer_id"),
+        clean_trim("subscription_id").alias("subscription_id"),
         from_date.alias("from_date"),
-        to_date.alias("to_date"),
+        parse_date("to_date").alias("to_date"),
         F.when(from_text.isNotNull() & from_date.isNull(), 1).otherwise(0).alias("is_from_date_parse_error"),
     )
+    # The typed values come out of a generator (inline of a one-element
+    # array): filters on the flags below (such as is_valid_interval = 1) are
+    # then evaluated on these columns instead of being pushed into the scan
+    # with every trim and date parse copied into the predicate.
+    typed = activity.select(*keep, F.inline(F.array(typed_once)))
     invalid = (
         F.col("customer_id").isNull()
         | (F.col("customer_id") == "")
@@ -82,6 +85,7 @@ def stg_activity(activity: DataFrame) -> DataFrame:
         .otherwise(0)
         .alias("is_zero_duration"),
         "is_from_date_parse_error",
+        *keep,
     )
 
 

@@ -61,7 +61,7 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
         missing = [f.name for f in schema.fields if f.name not in found]
         if missing:
             raise ValueError(f"{name}: declared columns missing from {path}: {missing}")
-        return spark.read.schema(schema).parquet(path)
+        return spread(spark, spark.read.schema(schema).parquet(path))
     if fmt == "csv":
         df = (
             spark.read.schema(schema)
@@ -70,10 +70,24 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
             .option("mode", "FAILFAST")
             .csv(path)
         )
-        return df
+        return spread(spark, df)
     raise ValueError(f"unsupported landing format: {fmt}")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A delivery of a few large unsplittable files (one row group each) would
+    otherwise trim and parse every row in a handful of tasks. The check only
+    plans the scan; a scan that is already wide (the normal case for large
+    tables) is returned untouched, so no shuffle is added there.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_tables(
     spark: SparkSession, base: str, names=("customers", "acq_orders", "activity"), fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
