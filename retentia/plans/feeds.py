@@ -21,7 +21,7 @@ from retentia.params import FEED_PARAMS, RetentionParams
 from retentia.plans.build import RetentionBuild
 from retentia.plans.store import read_table, write_daily_fact
 from retentia.session import run_dir
-from retentia.sources import read_raw, read_raw_tables
+from retentia.sources import RAW_SCHEMAS, read_raw, read_raw_tables
 
 LOG_SCHEMA = T.StructType(
     [
@@ -56,7 +56,8 @@ def land_feed_batches(spark: SparkSession, base: str) -> DataFrame:
     logs = []
     for name in ("activity_feed", "customer_feed"):
         land_batches(spark, raw[name], f"{root}/{name}")
-        logs.append(feeds.feed_batch_log(read_table(spark, f"{root}/{name}/rows"), name))
+        landed = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root}/{name}/rows")
+        logs.append(feeds.feed_batch_log(landed, name))
     return logs[0].unionByName(logs[1])
 
 

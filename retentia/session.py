@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables that cut lineage, materialised marts and streaming
     checkpoints of the registered jobs live under it, so they survive the loss
-    of an executor. The setting is read from the session; it is never invented
-    here.
+    of an executor. The setting is read from the session. Only a local-mode
+    session (a single machine, as in tests) that lacks it gets a fresh folder
+    of its own; on a cluster a missing setting is an error, because a folder
+    local to one machine would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

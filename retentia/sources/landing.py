@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retentia.session import apply_recommended_conf
+
 
 def _strings(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
@@ -53,7 +55,10 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
     Parquet: the file schema is checked against the declaration (footer only),
     then read with the declared schema so column pruning and filter pushdown
     still reach the scan. CSV: headered text with every column as string.
+    Every job starts by reading its landing tables, so the session settings
+    the jobs rely on (UTC dates, AQE) are applied here.
     """
+    apply_recommended_conf(spark)
     schema = RAW_SCHEMAS[name]
     path = table_path(base, name, fmt)
     if fmt == "parquet":
