@@ -133,6 +133,24 @@ def customer_day_activity(runs_attr: DataFrame) -> DataFrame:
     )
 
 
+def month_segments(runs_attr: DataFrame) -> DataFrame:
+    """Runs cut at calendar-month boundaries.
+
+    One row per run and calendar month it touches, run_start and run_end
+    clipped to that month, with the month as month_start_date. Expanding the
+    segments gives exactly the days of the runs; a segment row stands for up
+    to a month of panel rows, so shuffling segments instead of days moves a
+    small fraction of the data.
+    """
+    month = F.explode(
+        F.sequence(F.trunc("run_start", "month"), F.trunc("run_end", "month"), one_month())
+    ).alias("month_start_date")
+    cut = runs_attr.select("*", month)
+    return cut.withColumn("run_start", F.greatest("run_start", "month_start_date")).withColumn(
+        "run_end", F.least("run_end", F.last_day("month_start_date"))
+    )
+
+
 FCT_DAILY_COLUMNS = [
     "customer_id",
     "date_day",

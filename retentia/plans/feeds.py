@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentia.functions import clean_trim
 from retentia.operators import feeds, panel, refresh
 from retentia.params import FEED_PARAMS, RetentionParams
 from retentia.plans.build import RetentionBuild
@@ -177,15 +176,7 @@ def refresh_daily_fact(spark: SparkSession, fact_path: str, old: RetentionBuild,
     changed = sorted(r.month_start_date for r in months.select("month_start_date").collect())
     if not changed:
         return []
-    runs = new.runs_attr.filter(
-        F.exists(
-            F.array(*[F.lit(m) for m in changed]),
-            lambda m: (F.col("run_start") <= F.last_day(m)) & (F.col("run_end") >= m),
-        )
-    )
-    daily = panel.fct_customer_daily(panel.customer_day_activity(runs))
-    daily = daily.filter(F.trunc("date_day", "month").isin(*changed))
-    write_daily_fact(daily, fact_path)
+    write_daily_fact(new.runs_attr, fact_path, months=changed)
     return changed
 
 
@@ -193,6 +184,6 @@ def refresh_daily_fact_incremental(spark: SparkSession, base: str, params: Reten
     """Daily fact after the feed merges, refreshed month by month in place."""
     old, new = _feed_builds(spark, base, params)
     fact_path = run_dir(spark, "fct_customer_daily")
-    write_daily_fact(old.fct_customer_daily, fact_path)
+    write_daily_fact(old.runs_attr, fact_path)
     refresh_daily_fact(spark, fact_path, old, new)
     return read_table(spark, fact_path, panel.FCT_DAILY_COLUMNS)

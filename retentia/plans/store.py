@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentia.operators import panel
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     writer = df.write.mode(mode)
@@ -36,9 +38,21 @@ def with_month_partition(df: DataFrame, day_col: str = "date_day") -> DataFrame:
     return df.withColumn("month_start_date", F.trunc(day_col, "month"))
 
 
-def write_daily_fact(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write the daily fact partitioned by month, sorted by customer inside."""
-    out = with_month_partition(df).repartition("month_start_date", "customer_id").sortWithinPartitions(
-        "customer_id", "date_day"
-    )
+def write_daily_fact(runs_attr: DataFrame, path: str, months: list | None = None, mode: str = "overwrite") -> str:
+    """Write the daily fact of activity runs, partitioned by month.
+
+    The runs are cut into month segments and only those are shuffled: range
+    partitioning on (month, customer) gives each task a contiguous slice of
+    months and customers, so a month folder receives files from a few tasks
+    only and each file holds one customer range. The days are generated after
+    the shuffle, inside the tasks, and sorted by customer and day within each
+    month. With `months`, only those month partitions are produced (dynamic
+    partition overwrite then replaces just them).
+    """
+    segments = panel.month_segments(runs_attr)
+    if months is not None:
+        segments = segments.filter(F.col("month_start_date").isin(*months))
+    segments = segments.repartitionByRange("month_start_date", "customer_id")
+    daily = panel.fct_customer_daily(panel.customer_day_activity(segments))
+    out = with_month_partition(daily).sortWithinPartitions("month_start_date", "customer_id", "date_day")
     return write_table(out, path, ["month_start_date"], mode)
