@@ -95,6 +95,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     return docs.mapInArrow(add, schema)
 
 
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Rows of docs whose language the model can tell: those with a letter in their text. All columns stay as they are."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return identify(rows, model).filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document, learned from two of three folds."""
     docs = table(spark, base, "documents").select("doc_id", "text", "lang")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retentia.llm.lattice import PRIOR, PieceLattice, vocabulary_pieces
 from retentia.llm.tables import fold, shared_folder, table, written
 from retentia.llm.text_arrays import words
-from retentia.llm.word_table import word_counts
+from retentia.llm.word_table import least_frequent, word_counts
 
 #: Most frequent words, looked up in memory; the others are joined. 16 MB at most.
 FREQUENT = 1_000_000
@@ -76,10 +76,7 @@ def score_documents(docs: DataFrame, training: Column, path: str, key: str = "do
             yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("n"), batch.column("total"), pa.array(own / np.log(10))], names=["hash", "n", "total", "lattice"])
 
     rated = written(counts.mapInArrow(rate, "hash long, n long, total long, lattice double"), folder, "rated")
-    # A word is frequent from a count on, found over all words, so that no more than FREQUENT are.
-    levels = rated.groupBy("total").count().orderBy(F.desc("total")).limit(FREQUENT).toPandas()
-    within = levels["total"][levels["count"].cumsum() <= FREQUENT]
-    least = int(within.min()) if len(within) else 1 << 62
+    least = least_frequent(rated, FREQUENT)
     top = rated.filter(F.col("total") >= least).select("hash", "n", F.col("lattice").cast("float")).toArrow()
     order = np.argsort(top["hash"].to_numpy())
     known = spark.sparkContext.broadcast(tuple(top[c].to_numpy()[order] for c in ("hash", "n", "lattice")))

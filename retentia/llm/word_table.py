@@ -56,3 +56,10 @@ def _merged(held: list[tuple]) -> pa.RecordBatch:
     # bytes.lower changes A-Z only.
     own = pa.array([texts[i].lower() for i in first.tolist()], pa.binary()).cast(pa.string())
     return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), own, pa.array(n), pa.array(total)], names=["hash", "word", "n", "total"])
+
+
+def least_frequent(counts: DataFrame, limit: int) -> int:
+    """The smallest total from which on no more than `limit` words occur so often."""
+    levels = counts.groupBy("total").count().orderBy(F.desc("total")).limit(limit).toPandas()
+    within = levels["total"][levels["count"].cumsum() <= limit]
+    return int(within.min()) if len(within) else 1 << 62
