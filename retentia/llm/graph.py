@@ -35,16 +35,21 @@ def components(links: DataFrame, folder: str, name: str = "components") -> DataF
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def with_tiles(rows: DataFrame, group: list[str], key: str, per_block: int, weight: str | None = None) -> DataFrame:
-    """Copies of rows for comparing all pairs of a group in tasks of bounded size.
+def in_blocks(rows: DataFrame, group: list[str], key: str, per_block: int, weight: str | None = None) -> DataFrame:
+    """rows with blocks, the number of blocks that their group is dealt into, and block, their own.
 
-    A group is dealt into blocks of about per_block rows (or of that much
-    weight). Every pair of blocks, and each block with itself, is a tile; adds
-    tile_a <= tile_b and block, the row's own of the two. Group by these and the
-    group's columns; two rows of a group meet in exactly one tile.
+    A block has about per_block rows, or so much weight.
     """
     total = F.sum(weight) if weight else F.count("*")
     sizes = rows.groupBy(*group).agg(F.ceil(total / per_block).cast("int").alias("blocks"))
-    own = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(key), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return own.withColumn("other", other).withColumns({"tile_a": F.least("block", "other"), "tile_b": F.greatest("block", "other")}).drop("other", "blocks")
+    return rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(key), "blocks").cast("int"))
+
+
+def in_tiles(rows: DataFrame) -> DataFrame:
+    """Copies of rows for comparing all pairs of a group in tasks of bounded size.
+
+    Every pair of blocks, and each block with itself, is a tile: tile_a <= tile_b.
+    Group by these and the group's columns; two rows of a group then meet in a tile.
+    """
+    other = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return other.withColumns({"tile_a": F.least("block", "other"), "tile_b": F.greatest("block", "other")}).drop("other", "blocks")

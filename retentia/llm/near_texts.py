@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from retentia.llm.graph import components, with_tiles
+from retentia.llm.graph import components, in_blocks, in_tiles
 from retentia.llm.tables import shared_folder, table, written
 from retentia.llm.text_arrays import mix, words
-from retentia.llm.word_table import least_frequent, word_counts
+from retentia.llm.word_table import least_frequent, repeated_words
 
 #: Words whose frequency orders the shingles; all others count as rare. 12 MB at most.
 FREQUENT = 1_000_000
@@ -111,13 +112,12 @@ def _candidates(signed: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     Groups that share a prefix shingle and may be similar by size are chained to
     the smallest of them, so a shingle in many documents makes no pairs.
     """
-    groups = signed.filter("n > 0").select("group", "n", "prefix").dropDuplicates(["group"])
-    postings = groups.select("group", "n", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("groups")).filter("groups > 1").select("shingle")
+    postings = signed.filter("n > 0").select("group", "n", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
     size = F.floor(F.log("n") / -math.log(rule.percent / 100)) if rule.percent < 100 else F.col("n")
     near = F.explode(F.array(size, size + 1))
-    postings = written(postings.join(shared, "shingle").withColumn("size", near), folder, "postings")
-    lowest = postings.groupBy("shingle", "size").agg(F.min("group").alias("low"), F.count("*").alias("groups")).filter("groups > 1")
+    postings = written(postings.join(shared, "shingle").select("shingle", "group", near.alias("size")).distinct(), folder, "postings")
+    lowest = postings.groupBy("shingle", "size").agg(F.min("group").alias("low"))
     chained = postings.join(lowest, ["shingle", "size"]).filter("group <> low").select("group", "low").distinct()
     return components(chained, folder, "clusters").select(F.col("node").alias("group"), F.col("root").alias("cluster"))
 
@@ -126,6 +126,8 @@ def _verify(rule: Similarity):
     """Finds which sets of a tile link, directly or over others, without listing all pairs."""
 
     def verify(tile: pa.Table) -> pa.Table:
+        # Rows that repeat key and text come once each.
+        tile = tile.take(np.unique(tile["same"].to_numpy(), return_index=True)[1])
         ids, sizes, block = (tile[c].to_numpy() for c in ("same", "n", "block"))
         across = tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py()
         sets = tile["shingles"].combine_chunks()
@@ -169,7 +171,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     spark = docs.sparkSession
     folder = shared_folder(spark)
     own = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counts = written(word_counts(own, F.lit(True)), folder, "counts")
+    counts = written(repeated_words(own), folder, "counts")
     top = counts.filter(F.col("total") >= least_frequent(counts, FREQUENT)).select("hash", F.log("total").cast("float").alias("weight")).toArrow()
     order = np.argsort(top["hash"].to_numpy())
     frequent = spark.sparkContext.broadcast((top["hash"].to_numpy()[order], top["weight"].to_numpy()[order]))
@@ -182,14 +184,20 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     classes = written(classes.join(several, "cluster").select("cluster", "same", "n", "key"), folder, "classes")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.int64)
         for batch in batches:
-            for _, sets in shingle_sets(batch.column("text"), rule.words):
-                yield pa.RecordBatch.from_arrays([pa.array(sets.identities()), sets.arrow()], names=["same", "shingles"])
-
-    texts = own.select(F.coalesce("key", F.lit(NO_KEY)).alias("key"), "text").join(classes.select("key").distinct(), "key", "left_semi")
-    sets = texts.select("text").mapInArrow(collect, "same long, shingles array<long>").join(classes.drop("key"), "same").dropDuplicates(["same"])
-    tiles = with_tiles(written(sets, folder, "sets"), ["cluster"], "same", BLOCK, "n")
-    links = tiles.groupBy("cluster", "tile_a", "tile_b").applyInArrow(_verify(rule), "same long, root long")
+            for first, sets in shingle_sets(batch.column("text"), rule.words):
+                part, found = batch.slice(first, len(sets.sizes)), sets.identities()
+                # A key can repeat, with another text or with the same one, which a task sends once.
+                right = np.flatnonzero((found == part.column("same").to_numpy()) & ~np.isin(found, sent))
+                right = right[np.unique(found[right], return_index=True)[1]]
+                sent = np.concatenate([sent, found[right]])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in placed), sets.arrow()], names=[*placed, "shingles"]).take(pa.array(right))
+
+    placed = ["cluster", "same", "n", "block", "blocks"]
+    texts = own.select(F.coalesce("key", F.lit(NO_KEY)).alias("key"), "text").join(in_blocks(classes, ["cluster"], "same", BLOCK, "n"), "key").select(*placed, "text")
+    sets = texts.mapInArrow(collect, texts.select(*placed).schema.add("shingles", ArrayType(LongType())))
+    links = in_tiles(sets).groupBy("cluster", "tile_a", "tile_b").applyInArrow(_verify(rule), "same long, root long")
     roots = components(links, folder, "links").withColumnRenamed("node", "same")
 
     known = signed.select("key", F.col("n").alias("n_shingles"), "same").join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))

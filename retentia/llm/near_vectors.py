@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.llm.graph import components, with_tiles
+from retentia.llm.graph import components, in_blocks, in_tiles
 from retentia.llm.tables import shared_folder, table, written
 from retentia.llm.vectors import matrix, usable
 
@@ -105,7 +105,7 @@ def near_duplicates(vectors: DataFrame, threshold: float, key: str = "vec_id", v
         some = counts > 0
         return pa.table({"same": ids[some], "links": counts[some], "root": local_roots(found, ids)[some]})
 
-    tiles = with_tiles(classes.select("same", "label", "length", "vector", "copies"), ["label", "length"], "same", BLOCK)
+    tiles = in_tiles(in_blocks(classes.select("same", "label", "length", "vector", "copies"), ["label", "length"], "same", BLOCK))
     links = tiles.groupBy("label", "length", "tile_a", "tile_b").applyInArrow(compare, "same long, links long, root long")
     links = written(links, folder, "links")
     roots = components(links.select("same", "root"), folder).withColumnRenamed("node", "same")

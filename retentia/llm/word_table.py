@@ -63,3 +63,21 @@ def least_frequent(counts: DataFrame, limit: int) -> int:
     levels = counts.groupBy("total").count().orderBy(F.desc("total")).limit(limit).toPandas()
     within = levels["total"][levels["count"].cumsum() <= limit]
     return int(within.min()) if len(within) else 1 << 62
+
+
+def repeated_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(hash, total) of the words that occur twice or more in the texts of some task.
+
+    A cheaper count for ordering words by frequency: rare words may be missing
+    or counted too low.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)] + [block.hashes for block in words(batch.column("text"))]
+            hashes, total = np.unique(np.concatenate(found), return_counts=True)
+            again = total > 1
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[again].view(np.int64)), pa.array(total[again])], names=["hash", "total"])
+
+    parts = docs.select(F.col(text).alias("text")).mapInArrow(count, "hash long, total long")
+    return parts.groupBy("hash").agg(F.sum("total").alias("total"))
