@@ -22,6 +22,8 @@ from retentia.llm.word_table import least_frequent, repeated_words
 FREQUENT = 1_000_000
 #: Shingles of a block; a task holds two blocks.
 BLOCK = 500_000
+#: So many candidates, of 48 bytes each, may be sent to all executors, which spares shuffling the texts.
+BROADCAST = 1_000_000
 #: Stands for a null key in joins.
 NO_KEY = -(1 << 63)
 
@@ -195,7 +197,10 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in placed), sets.arrow()], names=[*placed, "shingles"]).take(pa.array(right))
 
     placed = ["cluster", "same", "n", "block", "blocks"]
-    texts = own.select(F.coalesce("key", F.lit(NO_KEY)).alias("key"), "text").join(in_blocks(classes, ["cluster"], "same", BLOCK, "n"), "key").select(*placed, "text")
+    wanted = in_blocks(classes, ["cluster"], "same", BLOCK, "n")
+    if classes.count() <= BROADCAST:  # else both sides are shuffled by key
+        wanted = F.broadcast(wanted)
+    texts = own.select(F.coalesce("key", F.lit(NO_KEY)).alias("key"), "text").join(wanted, "key").select(*placed, "text")
     sets = texts.mapInArrow(collect, texts.select(*placed).schema.add("shingles", ArrayType(LongType())))
     links = in_tiles(sets).groupBy("cluster", "tile_a", "tile_b").applyInArrow(_verify(rule), "same long, root long")
     roots = components(links, folder, "links").withColumnRenamed("node", "same")
