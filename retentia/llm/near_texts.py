@@ -64,8 +64,8 @@ class ShingleSets:
 def shingle_sets(texts: pa.Array, n: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[int, ShingleSets]]:
     """Yields (first document, sets) block by block; a text of fewer than n words is one shingle.
 
-    frequent: sorted word hashes and log counts. A shingle weighs the sum of its
-    words' log counts, so the weight is the same wherever the shingle occurs.
+    frequent: sorted word hashes and counts. A shingle weighs the count of its
+    rarest word: it can't occur oftener, and the weight is the same everywhere.
     """
     for block in words(texts):
         count, hashes = np.diff(block.offsets), block.hashes
@@ -76,12 +76,12 @@ def shingle_sets(texts: pa.Array, n: int, frequent: tuple[np.ndarray, np.ndarray
         many = np.where(count >= n, count - n + 1, np.minimum(count, 1))
         owner = np.repeat(np.arange(len(count)), many)
         at = block.offsets[:-1][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
-        mixed, weights, ends = np.zeros(len(owner), np.uint64), np.zeros(len(owner), np.float32), block.offsets[1:][owner]
+        mixed, weights, ends = np.zeros(len(owner), np.uint64), np.full(len(owner), np.inf, np.float32), block.offsets[1:][owner]
         for k in range(n):
             inside = at + k < ends
             place = np.where(inside, at + k, 0)
             mixed += np.where(inside, hashes[place] * np.uint64(mix(np.array([k + 1]))[0] | np.uint64(1)), np.uint64(k + 1))
-            weights += np.where(inside, weight[place], 0)
+            weights = np.minimum(weights, np.where(inside, weight[place], np.inf))
         mixed = mix(mixed)
         order = np.lexsort((mixed, owner))
         owner, mixed, weights = owner[order], mixed[order], weights[order]
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     folder = shared_folder(spark)
     own = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     counts = written(repeated_words(own), folder, "counts")
-    top = counts.filter(F.col("total") >= least_frequent(counts, FREQUENT)).select("hash", F.log("total").cast("float").alias("weight")).toArrow()
+    top = counts.filter(F.col("total") >= least_frequent(counts, FREQUENT)).select("hash", F.col("total").cast("float").alias("weight")).toArrow()
     order = np.argsort(top["hash"].to_numpy())
     frequent = spark.sparkContext.broadcast((top["hash"].to_numpy()[order], top["weight"].to_numpy()[order]))
     signed = written(_signatures(own, rule, frequent), folder, "signed")
