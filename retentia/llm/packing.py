@@ -143,7 +143,7 @@ def pack(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", le
     schema = f"key {own.schema['key'].dataType.simpleString()}, {PIECE}"
     arrow = _arrow(own.schema["key"].dataType)
     placed = written(own.mapInArrow(place, schema), shared_folder(docs.sparkSession), "packed")
-    merged = placed.filter(~F.col("full")).groupBy(F.expr(f"sequence_id >> 36 div {MERGED}")).applyInArrow(merge, schema)
+    merged = placed.filter(~F.col("full")).groupBy(F.expr(f"(sequence_id >> 36) div {MERGED}")).applyInArrow(merge, schema)
     return placed.filter("full").unionByName(merged).select(F.col("key").alias(key), *COLUMNS)
 
 

@@ -20,8 +20,8 @@ def assign_shards(df: DataFrame, key: str, size: str, shards: int, seed: int = 1
 
     Keys (a long column, such as a hash of the text) are sampled with a chance
     proportional to size. Their quantiles cut the keys into ranges, each of which
-    goes to one shard, so rows with equal keys stay together. Only a range that
-    is over twice the mean, as under a very frequent key, is subdivided by row.
+    goes to one shard. A range of over twice the mean is subdivided by key, so
+    rows with equal keys stay together; only a single key so heavy is split.
     Sizes must be positive; null keys count as 0. Existing columns named shard
     or slot are replaced. The driver holds the boundaries and one sum for each
     range, at most a few hundred for each shard however many rows there are.
@@ -38,26 +38,28 @@ def assign_shards(df: DataFrame, key: str, size: str, shards: int, seed: int = 1
     total = rows.agg(F.sum("size")).first()[0] or 1.0
     wanted = shards * RANGES_PER_SHARD
     drawn = rows.filter(F.rand(seed) < F.col("size") * wanted / total).select("key").limit(2 * wanted).toPandas()["key"]
-    boundaries = np.unique(drawn.to_numpy(np.int64))
+    keys, times = np.unique(drawn.to_numpy(np.int64), return_counts=True)
+    # A key drawn again is heavy and gets a range of its own.
+    boundaries = np.union1d(keys, keys[(times > 1) & (keys < np.iinfo(np.int64).max)] + 1)
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(boundaries, keys.to_numpy(np.int64), "right").astype(np.int32))
 
     ranged = rows.withColumn("range", range_of("key"))
-    sums = {r["range"]: r["size"] for r in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()}
-    parts = {k: int(v * wanted / total) for k, v in sums.items() if v > 2 * total / wanted}
-    ranged = _with_part(ranged, parts)
+    sums = ranged.groupBy("range").agg(F.sum("size").alias("size"), (F.min("key") == F.max("key")).alias("one_key")).collect()
+    ranged = _with_part(ranged, [(r["range"], int(r["size"] * wanted / total), r["one_key"]) for r in sums if r["size"] > 2 * total / wanted])
     cells = ranged.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     placed = spark.createDataFrame(_deal([tuple(c) for c in cells], shards), "range int, part int, shard int, first long")
     slot = F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "draw")) - 1 + F.col("first")
     return ranged.join(F.broadcast(placed), ["range", "part"]).select("row.*", "shard", slot.alias("slot"))
 
 
-def _with_part(ranged: DataFrame, parts: dict[int, int]) -> DataFrame:
-    """Number the parts of overfull ranges; all others have part 0."""
-    split = ranged.sparkSession.createDataFrame(list(parts.items()), "range int, parts int")
-    return ranged.join(F.broadcast(split), "range", "left").withColumn("part", F.pmod("draw", F.coalesce("parts", F.lit(1))).cast("int")).drop("parts")
+def _with_part(ranged: DataFrame, overfull: list[tuple[int, int, bool]]) -> DataFrame:
+    """Number the parts of overfull ranges, by row where all rows have one key and else by key; all others have part 0."""
+    split = ranged.sparkSession.createDataFrame(overfull, "range int, parts int, one_key boolean")
+    part = F.pmod(F.when(F.col("one_key"), F.col("draw")).otherwise(F.xxhash64("key")), F.coalesce("parts", F.lit(1))).cast("int")
+    return ranged.join(F.broadcast(split), "range", "left").withColumn("part", part).drop("parts", "one_key")
 
 
 def _deal(cells: list[tuple[int, int, float, int]], shards: int) -> list[tuple[int, int, int, int]]:
