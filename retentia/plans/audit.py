@@ -200,4 +200,8 @@ def audit_inverted_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_data_audit(spark: SparkSession, base: str) -> DataFrame:
-    return audit_verdict(_raw(spark, base))
+    """The verdict table; prints a sample of inverted intervals when their check fails."""
+    verdict, sample = raw_data_audit_report(_raw(spark, base))
+    if sample is not None:
+        sample.show(50, truncate=False)
+    return verdict

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from retentia.operators import feeds, panel, refresh
 from retentia.params import FEED_PARAMS, RetentionParams
 from retentia.plans.build import RetentionBuild
-from retentia.plans.store import read_table, write_daily_fact
+from retentia.plans.store import read_table, table_exists, write_daily_fact
 from retentia.session import run_dir
 from retentia.sources import RAW_SCHEMAS, read_raw, read_raw_tables
 
@@ -81,10 +81,9 @@ def land_batches(spark: SparkSession, feed: DataFrame, target: str) -> list[int]
 
 
 def _logged_batches(spark: SparkSession, log_path: str) -> list[int]:
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    if not table_exists(spark, log_path):
         return []
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     return [r.batch_id for r in log.select("batch_id").distinct().collect()]
 
 
@@ -134,10 +133,9 @@ def apply_activity_batches(spark: SparkSession, activity: DataFrame, feed: DataF
 
 
 def _current_version(spark: SparkSession, log_path: str) -> str | None:
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    if not table_exists(spark, log_path):
         return None
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     row = log.agg(F.max("version").alias("version")).first()
     return row.version if row else None
 
@@ -177,6 +175,12 @@ def refresh_daily_fact(spark: SparkSession, fact_path: str, old: RetentionBuild,
     if not changed:
         return []
     write_daily_fact(new.runs_attr, fact_path, months=changed)
+    segments = panel.month_segments(new.runs_attr).filter(F.col("month_start_date").isin(*changed))
+    filled = {r.month_start_date for r in segments.select("month_start_date").distinct().collect()}
+    # A dynamic overwrite leaves a month alone that has no rows any more.
+    nothing = read_table(spark, fact_path).drop("month_start_date").limit(0)
+    for month in set(changed) - filled:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{fact_path}/month_start_date={month}")
     return changed
 
 

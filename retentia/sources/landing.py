@@ -54,7 +54,9 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
 
     Parquet: the file schema is checked against the declaration (footer only),
     then read with the declared schema so column pruning and filter pushdown
-    still reach the scan. CSV: headered text with every column as string.
+    still reach the scan. CSV: headered text with every column as string;
+    quoted values may hold quote marks (doubled), commas and line breaks, so a
+    file is read by one task. An empty value is null unless it is quoted.
     Every job starts by reading its landing tables, so the session settings
     the jobs rely on (UTC dates, AQE) are applied here.
     """
@@ -66,33 +68,21 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
         missing = [f.name for f in schema.fields if f.name not in found]
         if missing:
             raise ValueError(f"{name}: declared columns missing from {path}: {missing}")
-        return spread(spark, spark.read.schema(schema).parquet(path))
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        df = (
+        return (
             spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("nullValue", "\0")
             .csv(path)
         )
-        return spread(spark, df)
     raise ValueError(f"unsupported landing format: {fmt}")
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A delivery of a few large unsplittable files (one row group each) would
-    otherwise trim and parse every row in a handful of tasks. The check only
-    plans the scan; a scan that is already wide (the normal case for large
-    tables) is returned untouched, so no shuffle is added there.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_raw_tables(
     spark: SparkSession, base: str, names=("customers", "acq_orders", "activity"), fmt: str = "parquet"
 ) -> dict[str, DataFrame]:

@@ -3,9 +3,11 @@
 import pandas as pd
 import pytest
 
-from retentia.plans import marts
+from retentia.plans import feeds, marts
 from retentia.plans.build import RetentionBuild
 from retentia.plans.reference_sql import query_sql
+from retentia.plans.store import write_daily_fact
+from retentia.sources.landing import RAW_SCHEMAS, read_raw
 from tests.compare import assert_same_rows, duckdb_result, spark_pandas
 
 
@@ -76,3 +78,33 @@ def test_build_marts_laws_and_counts(spark, sf0001, tmp_path):
     assert "month_start_date" in fact.columns
     tests = spark.read.parquet(str(tmp_path / "marts" / "_data_tests"))
     assert tests.count() == 23
+
+
+def test_quoted_csv_values_land_unchanged(spark, tmp_path):
+    # Made-up values for the test: quote marks, commas, a backslash, a line break, empty and missing values.
+    values = ['a "b" c', 'say "hi", all', "C:\\", "two\nlines", "", None]
+    quoted = ["" if v is None else '"' + v.replace('"', '""') + '"' for v in values]
+    (tmp_path / "customers").mkdir()
+    (tmp_path / "customers" / "part-0.csv").write_text("customer_id,customer_country\n" + "".join(f"{i},{v}\n" for i, v in enumerate(quoted)))
+    landed = {r.customer_id: r.customer_country for r in read_raw(spark, str(tmp_path), "customers", "csv").collect()}
+    assert landed == {str(i): v for i, v in enumerate(values)}
+
+
+def test_refresh_empties_months_that_lose_their_last_customer(spark, tmp_path):
+    def build(last_day: str, name: str) -> RetentionBuild:
+        frames = {
+            "customers": [("1", "UK"), ("2", "Brazil")],
+            "acq_orders": [("1", "A"), ("2", "B")],
+            "activity": [("1", "S1", "2019-02-03", last_day), ("2", "S2", "2019-04-05", "2019-06-01")],
+        }
+        raw = {k: spark.createDataFrame(v, RAW_SCHEMAS[k]) for k, v in frames.items()}
+        return RetentionBuild(spark, raw, feeds.FEED_PARAMS, str(tmp_path / name))
+
+    old, new = build("2019-02-20", "old"), build("2019-01-01", "new")
+    fact, whole = str(tmp_path / "fact"), str(tmp_path / "whole")
+    write_daily_fact(old.runs_attr, fact)
+    write_daily_fact(new.runs_attr, whole)
+    for _ in range(2):
+        feeds.refresh_daily_fact(spark, fact, old, new)
+        got, want = (spark.read.parquet(p).select("customer_id", "date_day", "is_active_on_date") for p in (fact, whole))
+        assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect())
