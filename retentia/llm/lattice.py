@@ -12,10 +12,10 @@ BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Stands before each word, as the mark of a word's start in the vocabulary.
 START = b" "
-#: Added to each piece's expected count, so that every text is possible.
+#: Added to each piece's expected count, so that every word is possible.
 PRIOR = 0.1
-#: Words worked on together.
-ROWS = 4096
+#: Words of one length worked on together, and their bytes at most (unless one word is longer).
+ROWS, BYTES = 4096, 1 << 19
 
 
 def vocabulary_pieces(path: str) -> list[bytes]:
@@ -34,11 +34,10 @@ def _hash(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PieceLattice:
-    """Pieces with their log-probabilities (natural); `end` is that of the end of a text."""
+    """Pieces with their log-probabilities (natural)."""
 
     pieces: list[bytes]
     scores: np.ndarray
-    end: float = 0.0
 
     def __post_init__(self) -> None:
         hashes = np.array([_hash(np.frombuffer(p, np.uint8)[None])[0, -1] for p in self.pieces], np.uint64)
@@ -98,6 +97,7 @@ def _by_length(words: list[bytes]):
     lengths = np.fromiter(map(len, words), int, len(words))
     order = np.argsort(lengths, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else ():
-        for k in range(0, len(group), ROWS):
-            at = group[k : k + ROWS]
+        rows = max(1, min(ROWS, BYTES // (1 + lengths[group[0]])))
+        for k in range(0, len(group), rows):
+            at = group[k : k + rows]
             yield at, [START + words[i] for i in at]

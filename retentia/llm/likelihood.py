@@ -20,14 +20,34 @@ from retentia.llm.word_table import least_frequent, word_counts
 FREQUENT = 1_000_000
 #: Times that piece probabilities are estimated from all training words.
 ROUNDS = 2
+#: Distinct words that go through the lattice together, and their bytes at most (unless one batch has more).
+TOGETHER, BYTES = 100_000, 4 << 20
 
 
-def fit_pieces(counts: DataFrame, pieces: list[bytes], texts: int, rounds: int = ROUNDS) -> PieceLattice:
-    """Unigram probabilities of existing vocabulary pieces from all counted words.
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Joins small batches: the lattice works on all words of one length at a time."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows, size = rows + len(batch), size + batch.column("word").nbytes
+        if rows >= TOGETHER or size >= BYTES:
+            yield pa.Table.from_batches(held)
+            held, rows, size = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _bytes(own: pa.Table) -> list[bytes]:
+    return own.column("word").cast(pa.binary()).to_pylist()
+
+
+def fit_pieces(counts: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> PieceLattice:
+    """Unigram probabilities of existing vocabulary pieces from all distinct training words.
 
     The vocabulary's order gives the first scores (the r-th piece weighs 1/r).
-    Each round sums, over all distinct words, how often each piece is used when
-    every segmentation counts by its probability. texts: number of text ends.
+    Each round sums how often each piece is used when every segmentation of a
+    word counts by its probability. Each distinct word counts once: the pieces
+    are there for words that training lacks, and those resemble rare words.
     """
     first = 1 / np.arange(1, len(pieces) + 1)
     model = PieceLattice(pieces, np.log(first / first.sum()))
@@ -35,17 +55,15 @@ def fit_pieces(counts: DataFrame, pieces: list[bytes], texts: int, rounds: int =
 
         def expect(batches: Iterator[pa.RecordBatch], model: PieceLattice = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(model.pieces))
-            for batch in batches:
-                own = batch.column("word").cast(pa.binary()).to_pylist()
-                total += model.expected_counts(own, batch.column("n").to_numpy())
+            for own in _together(batches):
+                total += model.expected_counts(_bytes(own), np.ones(len(own)))
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "used"])
 
-        found = counts.filter("n > 0").select("word", "n").mapInArrow(expect, "piece long, used double").groupBy("piece").agg(F.sum("used").alias("used")).toArrow()
+        found = counts.filter("n > 0").select("word").mapInArrow(expect, "piece long, used double").groupBy("piece").agg(F.sum("used").alias("used")).toArrow()
         used = np.full(len(pieces), PRIOR)
         used[found["piece"].to_numpy()] += found["used"].to_numpy()
-        total = used.sum() + texts + PRIOR
-        model = PieceLattice(pieces, np.log(used / total), float(np.log((texts + PRIOR) / total)))
+        model = PieceLattice(pieces, np.log(used / used.sum()))
     return model
 
 
@@ -58,6 +76,12 @@ def score_documents(docs: DataFrame, training: Column, path: str, key: str = "do
     subword lattice over the pieces of the vocabulary at `path`). Null texts
     count as empty. Each row is scored on its own, also if its key repeats.
 
+    In the lattice a word that training has is also a piece of its own. Its
+    count less a discount gives that piece's probability; what all discounts
+    free goes to the segmentations into vocabulary pieces. The probabilities of
+    all words and the end sum to 1. The discount follows from how many words
+    occur once and twice.
+
     All words of all texts are counted, and each distinct word is scored once.
     Documents look up the FREQUENT most frequent words in memory; what remains
     is joined by the word's hash and added.
@@ -66,21 +90,26 @@ def score_documents(docs: DataFrame, training: Column, path: str, key: str = "do
     folder = shared_folder(spark)
     counts = written(word_counts(docs, training, text), folder, "counts")
     texts = docs.filter(training).count()
-    total, distinct = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    total, distinct, once, twice = counts.agg(F.sum("n"), *(F.count_if(c) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2))).first()
+    discount = once / (once + 2 * twice) if once else 0.0
+    freed = discount * distinct + 0.5
     total, distinct = (total or 0) + texts, distinct + (texts > 0)
-    model = fit_pieces(counts, vocabulary_pieces(path), texts)
+    model = fit_pieces(counts, vocabulary_pieces(path))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = model.log_probabilities(batch.column("word").cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("n"), batch.column("total"), pa.array(own / np.log(10))], names=["hash", "n", "total", "lattice"])
+        for own in _together(batches):
+            split = model.log_probabilities(_bytes(own)) + np.log(freed)
+            with np.errstate(divide="ignore"):  # words that training lacks have no piece of their own
+                whole = np.log(np.maximum(own.column("n").to_numpy() - discount, 0))
+            score = (np.logaddexp(whole, split) - np.log(total + 1)) / np.log(10)
+            yield from own.drop_columns("word").append_column("lattice", pa.array(score)).to_batches()
 
     rated = written(counts.mapInArrow(rate, "hash long, n long, total long, lattice double"), folder, "rated")
     least = least_frequent(rated, FREQUENT)
     top = rated.filter(F.col("total") >= least).select("hash", "n", F.col("lattice").cast("float")).toArrow()
     order = np.argsort(top["hash"].to_numpy())
     known = spark.sparkContext.broadcast(tuple(top[c].to_numpy()[order] for c in ("hash", "n", "lattice")))
-    smallest, end = np.log10(total + 0.5 * (distinct + 1)), (np.log10(texts + 0.5), model.end / np.log(10))
+    smallest, end = np.log10(total + 0.5 * (distinct + 1)), (np.log10(texts + 0.5), np.log10((texts + 0.5) / (total + 1)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, n, lattice = known.value

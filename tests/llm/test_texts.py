@@ -8,7 +8,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from retentia.llm import byte_pairs, likelihood, packing, sharding, url_rules
-from retentia.llm.lattice import PieceLattice
+from retentia.llm.lattice import PieceLattice, vocabulary_pieces
+from retentia.llm.word_table import word_counts
 
 ODD = [None, "", " ", "a  b", "a   b \n c  ", "it's\tHER’S  ", "x" * 5000, "Ünï ç漢字 123 ²", "<|endoftext|> a<|endoftext|>", "é́\x1c\x85z", "word, " * 3000]
 
@@ -110,3 +111,20 @@ def test_base_scores_equal_direct_counts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in known for w in own), len(known))
         assert math.isclose(r.base_score, sum(math.log10((known.count(w) + 0.5) / smallest) for w in own), rel_tol=1e-9)
         assert r.score < 0
+
+
+def test_scores_mix_whole_words_and_their_segmentations(spark):
+    texts = ["cat cat cat dog dog bird", "cat fish", None, "cat zebra"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training, path = docs.doc_id < 3, tokenizer("piece_bpe_32k.model")
+    found = {r.doc_id: r.score for r in likelihood.score_documents(docs, training, path).collect()}
+    pieces = likelihood.fit_pieces(word_counts(docs, training), vocabulary_pieces(path))
+    # Two words occur once and one twice: a discount of 2 / (2 + 2 * 1). 8 words, 3 ends.
+    counts, discount, total = {"cat": 4, "dog": 2, "bird": 1, "fish": 1}, 0.5, 8 + 3 + 1
+
+    def word(w):
+        split = math.exp(pieces.log_probabilities([w.encode()])[0])
+        return (max(counts.get(w, 0) - discount, 0) + (discount * len(counts) + 0.5) * split) / total
+
+    for i, text in enumerate(texts):
+        assert math.isclose(found[i], sum(math.log10(word(w)) for w in (text or "").split()) + math.log10(3.5 / total), rel_tol=1e-5)
