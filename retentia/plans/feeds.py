@@ -10,6 +10,7 @@ redone, nothing is applied twice.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,24 @@ def latest_feed_versions(spark: SparkSession, base: str) -> DataFrame:
     return feeds.latest_feed_versions(read_raw(spark, base, "activity_feed"))
 
 
-def merge_activity_feed(spark: SparkSession, base: str) -> DataFrame:
+def merge_activity_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The activity table after all delivered batches, kept at `target` (a fresh folder by default)."""
     raw = _raw(spark, base, ("activity", "activity_feed"))
-    return feeds.merge_activity(raw["activity"], raw["activity_feed"])
+    merged = apply_batches(raw["activity"], raw["activity_feed"], target or run_dir(spark, "activity"), feeds.apply_activity_rows)
+    return merged.select("customer_id", "subscription_id", "from_date", "to_date")
 
 
-def upsert_customer_feed(spark: SparkSession, base: str) -> DataFrame:
+def upsert_customer_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The customers table after all delivered batches, kept at `target` (a fresh folder by default)."""
     raw = _raw(spark, base, ("customers", "customer_feed"))
-    return feeds.upsert_customers(raw["customers"], raw["customer_feed"])
+    merged = apply_batches(raw["customers"], raw["customer_feed"], target or run_dir(spark, "customers"), feeds.apply_customer_rows)
+    return merged.select("customer_id", "customer_country")
 
 
-def land_feed_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Delivery log of both feeds; the batches are landed under the shared folder."""
+def land_feed_batches(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Delivery log of both feeds, whose batches are landed once each under `target` (a fresh folder by default)."""
     raw = _raw(spark, base, ("activity_feed", "customer_feed"))
-    root = run_dir(spark, "landing")
+    root = target or run_dir(spark, "landing")
     logs = []
     for name in ("activity_feed", "customer_feed"):
         land_batches(spark, raw[name], f"{root}/{name}")
@@ -68,16 +73,26 @@ def land_batches(spark: SparkSession, feed: DataFrame, target: str) -> list[int]
     log entry is rewritten whole, never duplicated) and then logged.
     """
     log_path = f"{target}/log"
+    pending, new_ids = _pending(spark, feed, log_path)
+    if new_ids or not table_exists(spark, f"{target}/rows"):
+        pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            f"{target}/rows"
+        )
+    _log(spark, log_path, new_ids, "rows")
+    return new_ids
+
+
+def _pending(spark: SparkSession, feed: DataFrame, log_path: str) -> tuple[DataFrame, list[int]]:
+    """Rows and ids of the batches that the log lacks."""
     done = _logged_batches(spark, log_path)
     pending = feed.filter(~F.col("batch_id").isin(done)) if done else feed
-    new_ids = sorted(r.batch_id for r in pending.select("batch_id").distinct().collect())
-    if not new_ids:
-        return []
-    pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        f"{target}/rows"
-    )
-    spark.createDataFrame([(b, "rows") for b in new_ids], LOG_SCHEMA).write.mode("append").parquet(log_path)
-    return new_ids
+    return pending, sorted(r.batch_id for r in pending.select("batch_id").distinct().collect())
+
+
+def _log(spark: SparkSession, log_path: str, ids: list[int], version: str) -> None:
+    """Record batches in one file, so that a stop records all of them or none."""
+    if ids:
+        spark.createDataFrame([(b, version) for b in ids], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
 def _logged_batches(spark: SparkSession, log_path: str) -> list[int]:
@@ -87,48 +102,25 @@ def _logged_batches(spark: SparkSession, log_path: str) -> list[int]:
     return [r.batch_id for r in log.select("batch_id").distinct().collect()]
 
 
-def apply_activity_batches(spark: SparkSession, activity: DataFrame, feed: DataFrame, state: str) -> DataFrame:
-    """Merge the feed batches not yet applied into the activity table at `state`.
+def apply_batches(table: DataFrame, feed: DataFrame, state: str, apply_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge the feed batches not yet applied into the table kept at `state`, which starts as `table`.
 
-    Versions are named by their write time, so the greatest logged version
-    is the current table. The table keeps, for rows that came from the feed,
-    their received_at and batch_id, so a later batch competes with the stored version by the same
-    newest-wins rule: applying batches one by one in batch_id order, all at
-    once, or again, gives the same table. Each run writes a new version and
-    then logs its batches.
+    Versions are named by their write time, so the greatest logged version is
+    the current table. Rows from the feed keep their received_at and batch_id,
+    so later batches compete with them by the same newest-wins rule: applying
+    batches one by one in batch_id order, all at once, or again, gives the same
+    table. Each run writes a new version and then logs its batches; a version
+    that a stop left unlogged is never read.
     """
-    log_path = f"{state}/log"
+    spark, log_path = feed.sparkSession, f"{state}/log"
     current = _current_version(spark, log_path)
-    done = _logged_batches(spark, log_path)
-    pending = feed.filter(~F.col("batch_id").isin(done)) if done else feed
-    ids = sorted(r.batch_id for r in pending.select("batch_id").distinct().collect())
-    if current is None:
-        base = activity.select(
-            "customer_id", "subscription_id", "from_date", "to_date",
-            F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("long").alias("batch_id"),
-        )
-    else:
-        base = read_table(spark, current)
+    stored = read_table(spark, current) if current else feeds.with_provenance(table)
+    pending, ids = _pending(spark, feed, log_path)
     if not ids:
-        return base
-    from_feed = base.filter(F.col("batch_id").isNotNull())
-    original = base.filter(F.col("batch_id").isNull())
-    candidates = from_feed.unionByName(pending.select(*from_feed.columns))
-    winners = feeds.latest_activity_versions(candidates).select(
-        *feeds.TERM_KEY,
-        F.col("w.raw.customer_id").alias("customer_id"),
-        F.col("w.raw.subscription_id").alias("subscription_id"),
-        F.col("w.raw.from_date").alias("from_date"),
-        F.col("w.raw.to_date").alias("to_date"),
-        F.col("w.order.received_at").alias("received_at"),
-        F.col("w.order.batch_id").alias("batch_id"),
-    )
-    keyed = feeds._term_keyed(original)
-    untouched = keyed.join(winners, feeds._null_safe_on(keyed, winners, feeds.TERM_KEY), "left_anti")
-    merged = untouched.select(*base.columns).unionByName(winners.select(*base.columns))
+        return stored
     version = f"{state}/v-{time.time_ns():020d}"
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(b, version) for b in ids], LOG_SCHEMA).write.mode("append").parquet(log_path)
+    apply_rows(stored, pending).write.parquet(version)
+    _log(spark, log_path, ids, version)
     return read_table(spark, version)
 
 
