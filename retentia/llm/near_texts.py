@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -18,8 +18,10 @@ from retentia.llm.tables import shared_folder, table, written
 from retentia.llm.text_arrays import mix, words
 from retentia.llm.word_table import least_frequent, repeated_words
 
-#: Words whose frequency orders the shingles; all others count as rare. 12 MB at most.
+#: Words, and shingles, whose frequency orders the shingles; all others count as rare. 12 MB at most for each.
 FREQUENT = 1_000_000
+#: Shingles counted together before a task passes on those that several documents hold.
+TOGETHER = 4_000_000
 #: Shingles of a block; a task holds two blocks.
 BLOCK = 500_000
 #: So many candidates, of 48 bytes each, may be sent to all executors, which spares shuffling the texts.
@@ -40,6 +42,22 @@ class Similarity:
         return n - -(-n * self.percent // 100) + (n > 0)
 
 
+@dataclass
+class Frequencies:
+    """How many times the values of some 64-bit hashes occur; hashes are sorted."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each hash, 0 where it is unknown."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.float32)
+        own = hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == own, self.counts[at], np.float32(0))
+
+
 @dataclass
 class ShingleSets:
     """Distinct shingles of some documents, one document after the other, each in order of its hashes."""
@@ -61,18 +79,15 @@ class ShingleSets:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.hashes.view(np.int64)))
 
 
-def shingle_sets(texts: pa.Array, n: int, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[tuple[int, ShingleSets]]:
+def shingle_sets(texts: pa.Array, n: int, frequent: Frequencies | None = None) -> Iterator[tuple[int, ShingleSets]]:
     """Yields (first document, sets) block by block; a text of fewer than n words is one shingle.
 
-    frequent: sorted word hashes and counts. A shingle weighs the count of its
-    rarest word: it can't occur oftener, and the weight is the same everywhere.
+    frequent: counts of words. A shingle weighs the count of its rarest word: it
+    can't occur oftener, and the weight is the same everywhere.
     """
     for block in words(texts):
         count, hashes = np.diff(block.offsets), block.hashes
-        weight = np.zeros(len(hashes), np.float32)
-        if frequent is not None and len(frequent[0]):
-            at = np.minimum(np.searchsorted(frequent[0], hashes.view(np.int64)), len(frequent[0]) - 1)
-            weight = np.where(frequent[0][at] == hashes.view(np.int64), frequent[1][at], 0)
+        weight = frequent.of(hashes) if frequent else np.zeros(len(hashes), np.float32)
         many = np.where(count >= n, count - n + 1, np.minimum(count, 1))
         owner = np.repeat(np.arange(len(count)), many)
         at = block.offsets[:-1][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
@@ -91,14 +106,50 @@ def shingle_sets(texts: pa.Array, n: int, frequent: tuple[np.ndarray, np.ndarray
         yield block.first, ShingleSets(mixed[new], weights[new], np.searchsorted(owner, np.arange(len(count) + 1)))
 
 
-def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast) -> DataFrame:
-    """Per document: key, n (its shingles), same (equal for equal sets), prefix, and the group of equal prefix and size."""
+def repeated_shingles(docs: DataFrame, n: int) -> DataFrame:
+    """(hash, total) of the shingles that several documents of some task hold, such as those of a common passage.
+
+    A cheap count for ordering shingles: rare ones may be missing or counted too low.
+    """
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, total = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes[total > 1].view(np.int64)), pa.array(total[total > 1])], names=["hash", "total"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, sets in shingle_sets(batch.column("text"), n):
+                held.append(sets.hashes)
+                size += len(sets.hashes)
+                if size > TOGETHER:
+                    yield repeated(held)
+                    held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    return docs.select("text").mapInArrow(count, "hash long, total long").groupBy("hash").agg(F.sum("total").alias("total"))
+
+
+def _most_frequent(counts: DataFrame) -> Broadcast:
+    """The FREQUENT most frequent hashes of (hash, total), for all tasks."""
+    top = counts.filter(F.col("total") >= least_frequent(counts, FREQUENT)).select("hash", F.col("total").cast("float").alias("weight")).toArrow()
+    order = np.argsort(top["hash"].to_numpy())
+    return counts.sparkSession.sparkContext.broadcast(Frequencies(top["hash"].to_numpy()[order], top["weight"].to_numpy()[order]))
+
+
+def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast, repeated: Broadcast) -> DataFrame:
+    """Per document: key, n (its shingles), same (equal for equal sets), prefix, and the group of equal prefix and size.
+
+    The prefix takes shingles that documents are known to share last, so that a
+    passage in many documents doesn't bring these together.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), rule.words, frequent.value):
                 sizes, own = sets.sizes, np.repeat(np.arange(len(sets.sizes)), sets.sizes)
-                order = np.lexsort((sets.hashes, sets.weights, own))
+                order = np.lexsort((sets.hashes, sets.weights, repeated.value.of(sets.hashes), own))
                 chosen = order[np.arange(len(order)) - sets.offsets[own] < rule.prefix(sizes)[own]]
                 prefixes = ShingleSets(sets.hashes[chosen], sets.weights[chosen], np.concatenate([[0], np.cumsum(rule.prefix(sizes))]))
                 group = mix(prefixes.identities().view(np.uint64) + sizes.astype(np.uint64)).view(np.int64)
@@ -108,6 +159,12 @@ def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast) -> DataF
     return docs.mapInArrow(sign, "key long, n long, same long, prefix array<long>, group long")
 
 
+def _bands(rule: Similarity) -> Column:
+    """The two size bands of a set of n shingles; sets that link have a band in common."""
+    size = F.floor(F.log("n") / -math.log(rule.percent / 100)) if rule.percent < 100 else F.col("n")
+    return F.array(size, size + 1)
+
+
 def _candidates(signed: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     """(group, cluster): every two groups that may hold linked documents are in one cluster.
 
@@ -116,14 +173,20 @@ def _candidates(signed: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     """
     postings = signed.filter("n > 0").select("group", "n", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
-    size = F.floor(F.log("n") / -math.log(rule.percent / 100)) if rule.percent < 100 else F.col("n")
-    near = F.explode(F.array(size, size + 1))
-    postings = written(postings.join(shared, "shingle").select("shingle", "group", near.alias("size")).distinct(), folder, "postings")
+    postings = written(postings.join(shared, "shingle").select("shingle", "group", F.explode(_bands(rule)).alias("size")).distinct(), folder, "postings")
     lowest = postings.groupBy("shingle", "size").agg(F.min("group").alias("low"))
     chained = postings.join(lowest, ["shingle", "size"]).filter("group <> low").select("group", "low").distinct()
     return components(chained, folder, "clusters").select(F.col("node").alias("group"), F.col("root").alias("cluster"))
 
 
+def _to_compare(classes: DataFrame, rule: Similarity) -> DataFrame:
+    """Classes that share their cluster; a cluster of more than one block is first split into its size bands."""
+    met = lambda rows: rows.join(rows.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n").alias("weight")).filter("members > 1"), "cluster")
+    split = F.transform(_bands(rule), lambda band: F.xxhash64("cluster", band))
+    clusters = F.explode(F.when(F.col("weight") > BLOCK, split).otherwise(F.array("cluster")))
+    return met(met(classes).select(clusters.alias("cluster"), "same", "n", "key")).select("cluster", "same", "n", "key")
+
+
 def _verify(rule: Similarity):
     """Finds which sets of a tile link, directly or over others, without listing all pairs."""
 
@@ -174,26 +237,24 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     folder = shared_folder(spark)
     own = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     counts = written(repeated_words(own), folder, "counts")
-    top = counts.filter(F.col("total") >= least_frequent(counts, FREQUENT)).select("hash", F.col("total").cast("float").alias("weight")).toArrow()
-    order = np.argsort(top["hash"].to_numpy())
-    frequent = spark.sparkContext.broadcast((top["hash"].to_numpy()[order], top["weight"].to_numpy()[order]))
-    signed = written(_signatures(own, rule, frequent), folder, "signed")
+    shared = written(repeated_shingles(own, rule.words), folder, "shared")
+    signed = written(_signatures(own, rule, _most_frequent(counts), _most_frequent(shared)), folder, "signed")
 
     clusters = _candidates(signed, rule, folder)
     classes = signed.filter("n > 0").groupBy("group", "same", "n").agg(F.min(F.coalesce("key", F.lit(NO_KEY))).alias("key"))
     classes = classes.join(clusters, "group", "left").withColumn("cluster", F.coalesce("cluster", "group"))
-    several = classes.groupBy("cluster").agg(F.count("*").alias("members")).filter("members > 1").select("cluster")
-    classes = written(classes.join(several, "cluster").select("cluster", "same", "n", "key"), folder, "classes")
+    classes = written(_to_compare(classes, rule), folder, "classes")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(0, np.int64)
         for batch in batches:
             for first, sets in shingle_sets(batch.column("text"), rule.words):
                 part, found = batch.slice(first, len(sets.sizes)), sets.identities()
-                # A key can repeat, with another text or with the same one, which a task sends once.
-                right = np.flatnonzero((found == part.column("same").to_numpy()) & ~np.isin(found, sent))
-                right = right[np.unique(found[right], return_index=True)[1]]
-                sent = np.concatenate([sent, found[right]])
+                # A key can repeat, with another text or with the same one, which a task sends once to each cluster.
+                place = mix(found.view(np.uint64) ^ mix(part.column("cluster").to_numpy().view(np.uint64))).view(np.int64)
+                right = np.flatnonzero((found == part.column("same").to_numpy()) & ~np.isin(place, sent))
+                right = right[np.unique(place[right], return_index=True)[1]]
+                sent = np.concatenate([sent, place[right]])
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in placed), sets.arrow()], names=[*placed, "shingles"]).take(pa.array(right))
 
     placed = ["cluster", "same", "n", "block", "blocks"]

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from retentia.llm import near_texts, near_vectors, neighbours
 from retentia.llm.graph import components
@@ -44,7 +45,9 @@ def shingles(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def test_near_texts_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_texts.BLOCK, 200])
+def test_near_texts_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_texts, "BLOCK", block)  # small blocks: clusters are split by size and compared in tiles
     rows = near_copies()
     for rule in (near_texts.Similarity(3, 90), near_texts.Similarity(5, 80)):
         sets = [shingles(t, rule.words) for _, t in rows]
