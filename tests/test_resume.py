@@ -72,3 +72,11 @@ def test_deliveries_count_once_over_several_runs(spark, delivered, tmp_path, job
     for last in (2, 3, 3):
         found = rows(job(spark, delivered[last], target))
     assert found and found == rows(job(spark, delivered[3]))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_subscription_periods, jobs.stream_active_customers_daily, jobs.stream_cohort_retention])
+def test_stream_results_equal_a_single_run(spark, delivered, tmp_path, job):
+    target = str(tmp_path / "results")
+    job(spark, delivered[2], target)
+    found = rows(job(spark, delivered[3], target))
+    assert found and found == rows(job(spark, delivered[3]))
