@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.llm.tables import written
@@ -35,12 +35,12 @@ def components(links: DataFrame, folder: str, name: str = "components") -> DataF
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def in_blocks(rows: DataFrame, group: list[str], key: str, per_block: int, weight: str | None = None) -> DataFrame:
+def in_blocks(rows: DataFrame, group: list[str], key: str, per_block: int, weight: Column | str | None = None) -> DataFrame:
     """rows with blocks, the number of blocks that their group is dealt into, and block, their own.
 
     A block has about per_block rows, or so much weight.
     """
-    total = F.sum(weight) if weight else F.count("*")
+    total = F.count("*") if weight is None else F.sum(weight)
     sizes = rows.groupBy(*group).agg(F.ceil(total / per_block).cast("int").alias("blocks"))
     return rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(key), "blocks").cast("int"))
 

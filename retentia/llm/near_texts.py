@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,10 @@ from retentia.llm.word_table import least_frequent, repeated_words
 FREQUENT = 1_000_000
 #: Shingles counted together before a task passes on those that several documents hold.
 TOGETHER = 4_000_000
-#: Shingles of a block; a task holds two blocks.
+#: Shingles of a block of whole sets; a task holds two blocks.
 BLOCK = 500_000
+#: Shingles of a block of sketches, each of which counts as SKETCH more; a task holds two blocks.
+SKETCHES, SKETCH = 8_000_000, 1_000
 #: So many candidates, of 48 bytes each, may be sent to all executors, which spares shuffling the texts.
 BROADCAST = 1_000_000
 #: Stands for a null key in joins.
@@ -75,6 +77,20 @@ class ShingleSets:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.hashes ^ np.uint64(0x5851F42D4C957F2D)))])
         return mix(np.diff(sums[self.offsets]) + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def sketches(self) -> pa.Array:
+        """Per set, how many shingles each of some buckets has: a power of two of buckets, with two to four shingles on average.
+
+        Two sets have at most the sum of their smaller counts in common. A set
+        with a count too large for a byte gets the largest one everywhere.
+        """
+        many = np.left_shift(1, np.log2(np.maximum(self.sizes, 2)).astype(np.int64) - 1)
+        starts, own = np.concatenate([[0], np.cumsum(many)]), np.repeat(np.arange(len(many)), self.sizes)
+        counts = np.bincount(starts[own] + (self.hashes & (many[own] - 1).astype(np.uint64)).astype(np.int64), minlength=starts[-1])
+        for i in np.unique(np.searchsorted(starts, np.flatnonzero(counts > 255), "right")) - 1:
+            counts[starts[i] : starts[i + 1]] = 255
+        data = counts.astype(np.uint8)
+        return pa.array([data[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+
     def arrow(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.hashes.view(np.int64)))
 
@@ -139,7 +155,7 @@ def _most_frequent(counts: DataFrame) -> Broadcast:
 
 
 def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast, repeated: Broadcast) -> DataFrame:
-    """Per document: key, n (its shingles), same (equal for equal sets), prefix, and the group of equal prefix and size.
+    """Per document: key, n (its shingles), same (equal for equal sets), prefix, the group of equal prefix and size, and sketch.
 
     The prefix takes shingles that documents are known to share last, so that a
     passage in many documents doesn't bring these together.
@@ -153,10 +169,10 @@ def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast, repeated
                 chosen = order[np.arange(len(order)) - sets.offsets[own] < rule.prefix(sizes)[own]]
                 prefixes = ShingleSets(sets.hashes[chosen], sets.weights[chosen], np.concatenate([[0], np.cumsum(rule.prefix(sizes))]))
                 group = mix(prefixes.identities().view(np.uint64) + sizes.astype(np.uint64)).view(np.int64)
-                columns = [pa.array(sizes), pa.array(sets.identities()), prefixes.arrow(), pa.array(group)]
-                yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, len(sizes)), *columns], names=["key", "n", "same", "prefix", "group"])
+                columns = [pa.array(sizes), pa.array(sets.identities()), prefixes.arrow(), pa.array(group), sets.sketches()]
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, len(sizes)), *columns], names=["key", "n", "same", "prefix", "group", "sketch"])
 
-    return docs.mapInArrow(sign, "key long, n long, same long, prefix array<long>, group long")
+    return docs.mapInArrow(sign, "key long, n long, same long, prefix array<long>, group long, sketch binary")
 
 
 def _bands(rule: Similarity) -> Column:
@@ -179,51 +195,80 @@ def _candidates(signed: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     return components(chained, folder, "clusters").select(F.col("node").alias("group"), F.col("root").alias("cluster"))
 
 
-def _to_compare(classes: DataFrame, rule: Similarity) -> DataFrame:
-    """Classes that share their cluster; a cluster of more than one block is first split into its size bands."""
-    met = lambda rows: rows.join(rows.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n").alias("weight")).filter("members > 1"), "cluster")
-    split = F.transform(_bands(rule), lambda band: F.xxhash64("cluster", band))
-    clusters = F.explode(F.when(F.col("weight") > BLOCK, split).otherwise(F.array("cluster")))
-    return met(met(classes).select(clusters.alias("cluster"), "same", "n", "key")).select("cluster", "same", "n", "key")
+def _met(rows: DataFrame) -> DataFrame:
+    """Rows that share their cluster with others."""
+    return rows.join(rows.groupBy("cluster").agg(F.count("*").alias("members")).filter("members > 1").select("cluster"), "cluster")
+
+
+def _linked(tile: pa.Table, rule: Similarity, common: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """(same, root) of the sets of a tile that link, directly or over others, without listing all pairs.
+
+    common(i, others): how many shingles set i has in common with each of the others.
+    """
+    ids, sizes, block = (tile[c].to_numpy() for c in ("same", "n", "block"))
+    across = tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py()
+    roots, unseen = ids.copy(), np.ones(len(ids), bool)
+    for start in np.argsort(ids):
+        front = [start] if unseen[start] else []
+        unseen[start] = False
+        while front:
+            at = front.pop()
+            roots[at] = ids[start]
+            others = np.flatnonzero(unseen & (block != block[at]) if across else unseen)
+            links = others[(100 + rule.percent) * common(at, others) >= rule.percent * (sizes[others] + sizes[at])]
+            unseen[links] = False
+            front.extend(links)
+    some = roots != ids
+    return pa.table({"same": ids[some], "root": roots[some]})
+
+
+def _compare_sketches(rule: Similarity):
+    """Finds the sets of a tile that may link: sketches tell how many shingles two sets have in common at most."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sketches = tile["sketch"].to_pylist()
+        buckets = min(map(len, sketches))
+        # A sketch of more buckets folds onto fewer.
+        counts = np.stack([np.frombuffer(x, np.uint8).reshape(-1, buckets).sum(0, dtype=np.uint16) for x in sketches])
+        return _linked(tile, rule, lambda at, others: np.minimum(counts[others], counts[at]).sum(1, dtype=np.int64))
+
+    return compare
 
 
 def _verify(rule: Similarity):
-    """Finds which sets of a tile link, directly or over others, without listing all pairs."""
+    """Finds the sets of a tile that link."""
 
     def verify(tile: pa.Table) -> pa.Table:
         # Rows that repeat key and text come once each.
         tile = tile.take(np.unique(tile["same"].to_numpy(), return_index=True)[1])
-        ids, sizes, block = (tile[c].to_numpy() for c in ("same", "n", "block"))
-        across = tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py()
-        sets = tile["shingles"].combine_chunks()
+        sizes = tile["n"].to_numpy()
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        _, tokens = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        _, tokens = np.unique(tile["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)
         order = np.argsort(tokens, kind="stable")
-        holders = np.repeat(np.arange(len(ids)), sizes)[order]
+        holders = np.repeat(np.arange(len(sizes)), sizes)[order]
         begin = np.searchsorted(tokens[order], np.arange(tokens.max() + 2))
-        roots, unseen = ids.copy(), np.ones(len(ids), bool)
-        for start in np.argsort(ids):
-            front = [start] if unseen[start] else []
-            unseen[start] = False
-            while front:
-                at = front.pop()
-                roots[at] = ids[start]
-                own = tokens[offsets[at] : offsets[at + 1]]
-                own = own[begin[own + 1] - begin[own] > 1]
-                many = begin[own + 1] - begin[own]
-                places = np.repeat(begin[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                common = np.bincount(holders[places], minlength=len(ids))
-                links = unseen & (common > 0) & (100 * common >= rule.percent * (sizes + sizes[at] - common))
-                if across:
-                    links &= block != block[at]
-                unseen[links] = False
-                front.extend(np.flatnonzero(links))
-        some = roots != ids
-        return pa.table({"same": ids[some], "root": roots[some]})
+
+        def common(at: int, others: np.ndarray) -> np.ndarray:
+            own = tokens[offsets[at] : offsets[at + 1]]
+            own = own[begin[own + 1] - begin[own] > 1]
+            many = begin[own + 1] - begin[own]
+            places = np.repeat(begin[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            return np.bincount(holders[places], minlength=len(sizes))[others]
+
+        return _linked(tile, rule, common)
 
     return verify
 
 
+def _to_verify(classes: DataFrame, rule: Similarity, folder: str) -> DataFrame:
+    """Classes in clusters of those that may link by their sketches, directly or over others."""
+    near = _met(classes.withColumn("cluster", F.explode(F.transform(_bands(rule), lambda band: F.xxhash64("cluster", band)))))
+    tiles = in_tiles(in_blocks(near.select("cluster", "same", "n", "sketch"), ["cluster"], "same", SKETCHES, F.col("n") + SKETCH))
+    possible = components(tiles.groupBy("cluster", "tile_a", "tile_b").applyInArrow(_compare_sketches(rule), "same long, root long"), folder, "possible")
+    found = classes.select("same", "n", "key").join(possible.withColumnRenamed("node", "same"), "same", "left")
+    return _met(found.select(F.coalesce("root", "same").alias("cluster"), "same", "n", "key"))
+
+
 def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_shingles, component_id, same (equal for equal shingle sets) and root (of the linked sets).
 
@@ -241,9 +286,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     signed = written(_signatures(own, rule, _most_frequent(counts), _most_frequent(shared)), folder, "signed")
 
     clusters = _candidates(signed, rule, folder)
-    classes = signed.filter("n > 0").groupBy("group", "same", "n").agg(F.min(F.coalesce("key", F.lit(NO_KEY))).alias("key"))
-    classes = classes.join(clusters, "group", "left").withColumn("cluster", F.coalesce("cluster", "group"))
-    classes = written(_to_compare(classes, rule), folder, "classes")
+    classes = signed.filter("n > 0").groupBy("group", "same", "n").agg(F.min(F.coalesce("key", F.lit(NO_KEY))).alias("key"), F.first("sketch").alias("sketch"))
+    classes = written(_met(classes.join(clusters, "group", "left").withColumn("cluster", F.coalesce("cluster", "group"))), folder, "met")
+    classes = written(_to_verify(classes, rule, folder), folder, "classes")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(0, np.int64)

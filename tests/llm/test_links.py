@@ -47,7 +47,9 @@ def shingles(text, n):
 
 @pytest.mark.parametrize("block", [near_texts.BLOCK, 200])
 def test_near_texts_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(near_texts, "BLOCK", block)  # small blocks: clusters are split by size and compared in tiles
+    # Small blocks: clusters are compared in tiles.
+    monkeypatch.setattr(near_texts, "BLOCK", block)
+    monkeypatch.setattr(near_texts, "SKETCHES", 10 * block)
     rows = near_copies()
     for rule in (near_texts.Similarity(3, 90), near_texts.Similarity(5, 80)):
         sets = [shingles(t, rule.words) for _, t in rows]
