@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.pieces import WordIds
-from retentia.llm.tables import table
+from retentia.llm.tables import map_texts, table
 
 #: How byte-level tokenizers of this family split a text before they merge.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -189,7 +189,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(own.encode(part.column(text).to_pylist()), pa.binary())], names=[*kept, "ids"])
 
     kept = [c for c in docs.columns if c != "ids"]
-    return docs.mapInArrow(add, docs.select(*kept).schema.add("ids", "binary"))
+    return map_texts(docs, add, docs.select(*kept).schema.add("ids", "binary"))
 
 
 def decode_documents(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
@@ -203,7 +203,7 @@ def decode_documents(encoded: DataFrame, path: str, ids: str = "ids") -> DataFra
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array([own.decode(x or b"") for x in part.column(ids).to_pylist()], pa.string())], names=[*kept, "decoded"])
 
     kept = [c for c in encoded.columns if c != "decoded"]
-    return encoded.mapInArrow(add, encoded.select(*kept).schema.add("decoded", "string"))
+    return map_texts(encoded, add, encoded.select(*kept).schema.add("decoded", "string"))
 
 
 def document_round_trips(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.convolution import ConvolutionalClassifier
-from retentia.llm.tables import bounded_sample, fold, table
+from retentia.llm.tables import bounded_sample, fold, map_texts, table
 from retentia.llm.text_arrays import text_bytes
 
 #: Given to texts that are null or have no letter.
@@ -92,7 +92,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(add, schema)
+    return map_texts(docs, add, schema)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.lattice import PRIOR, PieceLattice, vocabulary_pieces
-from retentia.llm.tables import fold, shared_folder, table, written
+from retentia.llm.tables import fold, map_texts, shared_folder, table, written
 from retentia.llm.text_arrays import words
 from retentia.llm.word_table import least_frequent, word_counts
 
@@ -133,7 +133,7 @@ def score_documents(docs: DataFrame, training: Column, path: str, key: str = "do
 
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {own.schema['key'].dataType.simpleString()}, row long, n_tokens long, known double, base double, lattice double, others array<long>"
-    looked = written(own.mapInArrow(look_up, schema), folder, "looked")
+    looked = written(map_texts(own, look_up, schema), folder, "looked")
     joined = looked.select("row", F.explode("others").alias("hash")).join(rated.filter(F.col("total") < least), "hash")
     more = joined.groupBy("row").agg(F.count_if(F.col("n") > 0).alias("known2"), F.sum(F.log10(F.col("n") + 0.5)).alias("base2"), F.sum("lattice").alias("lattice2"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from retentia.llm.graph import components, in_blocks, in_tiles
-from retentia.llm.tables import shared_folder, table, written
+from retentia.llm.tables import map_texts, shared_folder, table, written
 from retentia.llm.text_arrays import mix, words
 from retentia.llm.word_table import least_frequent, repeated_words
 
@@ -144,7 +144,7 @@ def repeated_shingles(docs: DataFrame, n: int) -> DataFrame:
         if held:
             yield repeated(held)
 
-    return docs.select("text").mapInArrow(count, "hash long, total long").groupBy("hash").agg(F.sum("total").alias("total"))
+    return map_texts(docs.select("text"), count, "hash long, total long").groupBy("hash").agg(F.sum("total").alias("total"))
 
 
 def _most_frequent(counts: DataFrame) -> Broadcast:
@@ -172,7 +172,7 @@ def _signatures(docs: DataFrame, rule: Similarity, frequent: Broadcast, repeated
                 columns = [pa.array(sizes), pa.array(sets.identities()), prefixes.arrow(), pa.array(group), sets.sketches()]
                 yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, len(sizes)), *columns], names=["key", "n", "same", "prefix", "group", "sketch"])
 
-    return docs.mapInArrow(sign, "key long, n long, same long, prefix array<long>, group long, sketch binary")
+    return map_texts(docs, sign, "key long, n long, same long, prefix array<long>, group long, sketch binary")
 
 
 def _bands(rule: Similarity) -> Column:
@@ -307,7 +307,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", text
     if classes.count() <= BROADCAST:  # else both sides are shuffled by key
         wanted = F.broadcast(wanted)
     texts = own.select(F.coalesce("key", F.lit(NO_KEY)).alias("key"), "text").join(wanted, "key").select(*placed, "text")
-    sets = texts.mapInArrow(collect, texts.select(*placed).schema.add("shingles", ArrayType(LongType())))
+    sets = map_texts(texts, collect, texts.select(*placed).schema.add("shingles", ArrayType(LongType())))
     links = in_tiles(sets).groupBy("cluster", "tile_a", "tile_b").applyInArrow(_verify(rule), "same long, root long")
     roots = components(links, folder, "links").withColumnRenamed("node", "same")
 
@@ -334,7 +334,7 @@ def without_duplicates(docs: DataFrame, rule: Similarity, key: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("key"), pa.array(sets.identities())], names=["row", "key", "same"])
 
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text"))
-    rows = rows.mapInArrow(identify, rows.select("row", "key").schema.add("same", "long"))
+    rows = map_texts(rows, identify, rows.select("row", "key").schema.add("same", "long"))
     return rows.join(chosen, ["key", "same"], "left_semi").dropDuplicates(["key", "same"]).select("row.*")
 
 

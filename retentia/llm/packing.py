@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retentia.llm.pieces import WordIds
-from retentia.llm.tables import shared_folder, table, written
+from retentia.llm.tables import map_texts, shared_folder, table, written
 
 LENGTH = 2048
 #: Windows that a partition keeps open.
@@ -142,7 +142,7 @@ def pack(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", le
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {own.schema['key'].dataType.simpleString()}, {PIECE}"
     arrow = _arrow(own.schema["key"].dataType)
-    placed = written(own.mapInArrow(place, schema), shared_folder(docs.sparkSession), "packed")
+    placed = written(map_texts(own, place, schema), shared_folder(docs.sparkSession), "packed")
     merged = placed.filter(~F.col("full")).groupBy(F.expr(f"(sequence_id >> 36) div {MERGED}")).applyInArrow(merge, schema)
     return placed.filter("full").unionByName(merged).select(F.col("key").alias(key), *COLUMNS)
 

@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Bytes of an Arrow batch of texts; only a longer text makes a larger one.
+BATCH_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def map_texts(docs: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """docs.mapInArrow in batches of bounded size, however long the texts are.
+
+    The bound is a setting of the session, which keeps it for later queries too.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.mapInArrow(change, schema)
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row: CRC-32 of the key's decimal text, modulo folds. Null keys are in fold -1."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(-1))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.llm.tables import map_texts
 from retentia.llm.text_arrays import words
 
 #: Words counted together before a task passes their counts on.
@@ -37,7 +38,7 @@ def word_counts(docs: DataFrame, counted: Column, text: str = "text") -> DataFra
             yield _merged(held)
 
     own = docs.select(F.col(text).alias("text"), F.coalesce(counted, F.lit(False)).alias("counted"))
-    parts = own.mapInArrow(count, "hash long, word string, n long, total long")
+    parts = map_texts(own, count, "hash long, word string, n long, total long")
     return parts.groupBy("hash", "word").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
@@ -79,5 +80,5 @@ def repeated_words(docs: DataFrame, text: str = "text") -> DataFrame:
             again = total > 1
             yield pa.RecordBatch.from_arrays([pa.array(hashes[again].view(np.int64)), pa.array(total[again])], names=["hash", "total"])
 
-    parts = docs.select(F.col(text).alias("text")).mapInArrow(count, "hash long, total long")
+    parts = map_texts(docs.select(F.col(text).alias("text")), count, "hash long, total long")
     return parts.groupBy("hash").agg(F.sum("total").alias("total"))
