@@ -21,34 +21,49 @@ UNDETERMINED = "und"
 WINDOW = 256
 #: Windows classified at once.
 BATCH = 256
+#: Byte ids (byte + 1) of small letters, of bytes outside ASCII, and of digits and signs.
+LETTERS, HIGH, SIGNS = np.arange(98, 124), np.arange(129, 257), np.r_[33:66, 92:98, 124:128]
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
+    #: Its classes are the languages and, last, text in none of them.
     network: ConvolutionalClassifier
+    #: For each language, the least probability of being in any known language with which a text is accepted.
+    limits: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Language and score of each text: the mean of its windows' probabilities, by window length."""
-        flat, at = text_bytes(texts)
+    def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have a letter, and each text's probabilities: the mean of its windows', by window length."""
+        flat, at = text_bytes(pc.utf8_lower(texts))
         lengths = np.diff(at)
         counts = -(-lengths // WINDOW)
         owner = np.repeat(np.arange(len(lengths)), counts)
         begin = at[:-1][owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * WINDOW
         size = np.minimum(WINDOW, at[1:][owner] - begin)
-        total = np.zeros((len(lengths), len(self.languages)))
+        total = np.zeros((len(lengths), len(self.languages) + 1))
         for k in range(0, len(owner), BATCH):
             part = slice(k, k + BATCH)
             p = self.network.probabilities(self.network.pooled(windows(flat, begin[part], size[part])))
             np.add.at(total, owner[part], p * size[part, None])
-        total /= np.maximum(lengths, 1)[:, None]
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        known = letters & (lengths > 0)
-        best = total.argmax(axis=1) if self.languages else np.zeros(len(lengths), int)
+        return letters, np.clip(total / np.maximum(lengths, 1)[:, None], 0, 1)
+
+    def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Likeliest language of each text and its probability, which is low for a text in none of the languages."""
+        letters, total = self.shares(texts)
+        if not self.languages:
+            return pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
+        best = np.where(letters, total[:, :-1].argmax(axis=1), len(self.languages))
         names = np.array([*self.languages, UNDETERMINED], object)
-        score = np.clip(np.take_along_axis(total, best[:, None], 1)[:, 0], 0, 1) if self.languages else np.zeros(len(lengths))
-        named = np.where(known & bool(self.languages), best, len(self.languages))
-        return pa.array(names[named], pa.string()), pa.array(np.where(known, score, 0.0))
+        return pa.array(names[best], pa.string()), pa.array(np.where(letters, total[:, :-1].max(axis=1), 0.0))
+
+    def accepts(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text has a letter and is in a known language; with no known language a letter is enough."""
+        letters, total = self.shares(texts)
+        if not self.languages:
+            return letters
+        return letters & (1 - total[:, -1] >= self.limits[total[:, :-1].argmax(axis=1)])
 
 
 def windows(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -58,25 +73,55 @@ def windows(flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray
     return np.where(spread < size[:, None], flat[at].astype(np.int16) + 1, 0)
 
 
+def unlike(ids: np.ndarray) -> np.ndarray:
+    """Windows in no language: each exchanges its letters by a random table of its own, and keeps one byte.
+
+    In turn the new bytes are some of the letters, of the digits and signs, of
+    the bytes outside ASCII, or of all letters.
+    """
+    draw, old = np.random.default_rng(2), np.concatenate([LETTERS, HIGH])
+    out, table = ids.copy(), np.arange(257)
+    for i, row in enumerate(ids):
+        new = (LETTERS, SIGNS, HIGH, SIGNS, old)[i % 5]
+        table[old] = draw.choice(draw.choice(new, draw.integers(1, len(new))), len(old))
+        out[i] = table[row]
+        kept = draw.integers(max(1, np.count_nonzero(row)))
+        out[i, kept] = row[kept]
+    return out
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500, epochs: int = 8) -> LanguageModel:
     """Fit on a sample of about per_language labelled texts of each language (at most 256 languages).
 
     From each sampled text one window is taken, at a place drawn from the whole
     text; only these windows reach the driver. Rows without text or language
     teach nothing; with no labelled rows the model knows no language.
+
+    The network also learns to tell windows that are in no language. A fifth of
+    each language's windows is kept out of the fit and sets how surely a text
+    must be in a known language: half of what 99.5 % of them reach. A language
+    with fewer than five windows has no such limit.
     """
     rows = labelled.filter(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int") + 1
     sample = bounded_sample(rows, "lang", per_language).select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text")).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
-    network = ConvolutionalClassifier(257, max(1, len(languages)), widths=(2, 3, 4), filters=12, dimensions=6)
+    model = LanguageModel(languages, ConvolutionalClassifier(257, len(languages) + 1, widths=(2, 3, 4), filters=12, dimensions=6), np.zeros(len(languages)))
     if languages:
-        flat, at = text_bytes(sample["text"])
+        flat, at = text_bytes(pc.utf8_lower(sample["text"]))
         ids = windows(flat, at[:-1], np.minimum(np.diff(at), WINDOW))
         labels = np.searchsorted(languages, sample["lang"].to_pylist())
-        order = np.random.default_rng(1).permutation(len(ids))
-        network.fit([(ids[b], labels[b]) for b in np.array_split(order, -(-len(order) // 64))], epochs)
-    return LanguageModel(languages, network)
+        held_out = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % 5 == 4
+        other = unlike(ids[~held_out][::2])
+        fitted, classes = np.concatenate([ids[~held_out], other]), np.concatenate([labels[~held_out], np.full(len(other), len(languages))])
+        order = np.random.default_rng(1).permutation(len(fitted))
+        batches = [(fitted[b], classes[b]) for b in np.array_split(order, -(-len(order) // 64))]
+        model.network.fit(batches, max(epochs, min(40, 400 // len(batches))))
+        _, shares = model.shares(sample["text"].combine_chunks().filter(pa.array(held_out)))
+        for k in set(labels[held_out]):
+            model.limits[k] = np.quantile(1 - shares[labels[held_out] == k, -1], 0.005) / 2
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -96,9 +141,16 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Rows of docs whose language the model can tell: those with a letter in their text. All columns stay as they are."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return identify(rows, model).filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """Rows of docs whose whole text the network takes to be in a known language. All columns stay as they are.
+
+    Texts without a letter go. With no known language all others stay.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.accepts(batch.column(text))))
+
+    return map_texts(docs, keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -40,6 +40,21 @@ def test_language_without_labels_is_undetermined(spark):
     assert language_id.identify(docs, language_id.train(docs)).first().lang_pred == "und"
 
 
+def test_texts_in_no_known_language_are_left_out(spark, texts):
+    docs = spark.createDataFrame([r[:3] for r in texts], "doc_id long, text string, lang string")
+    model = language_id.train(docs.filter("doc_id < 400"))
+    # Made up for the test: words in alphabets and letters that no label teaches, and noise with a single letter.
+    foreign = ["цжы щэлю " * 30, "吾輩猫也 " * 30, "xylqe vwhyc gepzj " * 20, "77 k 42 17.5 % 3,000 " + "## 12 | " * 20]
+    odd = spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    kept = {r.doc_id for r in language_id.with_language(docs.filter("doc_id >= 400").union(odd), model).collect()}
+    assert max(kept) < 1000 and len(kept) >= 199
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = spark.createDataFrame([(1, "tok", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language_id.with_language(docs, language_id.train(docs)).collect()] == [1]
+
+
 def test_toxic_word_is_found_in_held_out_and_long_texts(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
     model = toxicity.train(docs.filter("doc_id < 400"))
