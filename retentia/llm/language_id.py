@@ -104,7 +104,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
     """
     rows = labelled.filter(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int") + 1
-    sample = bounded_sample(rows, "lang", per_language).select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text")).toArrow()
+    sample = bounded_sample(rows, "lang", per_language, F.xxhash64("text")).select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text")).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
     model = LanguageModel(languages, ConvolutionalClassifier(257, len(languages) + 1, widths=(2, 3, 4), filters=12, dimensions=6), np.zeros(len(languages)))

@@ -32,18 +32,21 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
-def bounded_sample(df: DataFrame, label: str, per_label: int, max_labels: int = 256) -> DataFrame:
-    """About per_label rows of each of the most frequent labels, never more than twice that in all.
+def bounded_sample(df: DataFrame, label: str, per_label: int, identity: Column, max_labels: int = 256) -> DataFrame:
+    """About per_label distinct rows of each of the most frequent labels, never more than twice that in all.
 
-    Rows are chosen by a hash of all their columns, so a repeated run draws the same sample.
+    Copies of a row count once and take one place. Rows are chosen by identity,
+    a hash of their text, so a repeated run draws the same sample. The first
+    filter needs no label: below a join that adds labels, it spares most texts the shuffle.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels).collect()}
+    counts = {r[0]: r[1] for r in df.groupBy(label).agg(F.count_distinct(identity).alias("count")).orderBy(F.desc("count"), label).limit(max_labels).collect()}
     if not counts:
         return df.limit(0)
     steps = 1 << 30
-    shares = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(steps, int(steps * per_label / n) + 1))))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), *df.columns), F.lit(steps))
-    return df.filter(drawn < F.coalesce(shares[F.col(label)], F.lit(0))).limit(2 * per_label * len(counts))
+    shares = {k: min(steps, int(steps * per_label / max(n, 1)) + 1) for k, n in counts.items()}
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), identity), F.lit(steps))
+    own = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col(label)]
+    return df.filter(drawn < max(shares.values())).filter(drawn < F.coalesce(own, F.lit(0))).distinct().limit(2 * per_label * len(counts))
 
 
 def shared_folder(spark: SparkSession) -> str:

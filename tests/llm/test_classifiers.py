@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from retentia.llm import language_id, toxicity
+from retentia.llm.tables import bounded_sample
 
 WORDS = {"aa": ["tok", "rik", "mab", "sut"], "bb": ["ölen", "ünda", "ärge", "ßofi"]}
 
@@ -55,6 +57,12 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert [r.doc_id for r in language_id.with_language(docs, language_id.train(docs)).collect()] == [1]
 
 
+def test_copies_take_one_place_in_a_sample(spark):
+    rows = [("copied", "aa")] * 3000 + [(f"text {i}", "aa") for i in range(40)] + [(f"text {i}", "bb") for i in range(40)]
+    sample = bounded_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 50, F.xxhash64("text")).collect()
+    assert sorted(map(tuple, sample)) == sorted(set(rows))
+
+
 def test_toxic_word_is_found_in_held_out_and_long_texts(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
     model = toxicity.train(docs.filter("doc_id < 400"))
