@@ -9,6 +9,7 @@ instead of silently landing NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentia.session import apply_recommended_conf
@@ -49,14 +50,22 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{base.rstrip('/')}/{name}"
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quote marks, as the first line of a value with a line break has."""
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return bool(spark.read.text(path).agg(F.bool_or(marks % 2 == 1)).first()[0])
+
+
 def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landing table with its declared schema.
 
     Parquet: the file schema is checked against the declaration (footer only),
     then read with the declared schema so column pruning and filter pushdown
     still reach the scan. CSV: headered text with every column as string;
-    quoted values may hold quote marks (doubled), commas and line breaks, so a
-    file is read by one task. An empty value is null unless it is quoted.
+    quoted values may hold quote marks (doubled), commas and line breaks. Large
+    files are split over many tasks unless a quoted value may hold a line break,
+    which a first pass over the lines finds out. An empty value is null unless
+    it is quoted.
     Every job starts by reading its landing tables, so the session settings
     the jobs rely on (UTC dates, AQE) are applied here.
     """
@@ -76,7 +85,7 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet") ->
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", _has_open_quotes(spark, path))
             .option("nullValue", "\0")
             .csv(path)
         )

@@ -90,6 +90,20 @@ def test_quoted_csv_values_land_unchanged(spark, tmp_path):
     assert landed == {str(i): v for i, v in enumerate(values)}
 
 
+def test_csv_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "customers").mkdir()
+    rows = [(str(i), 'a "b", c') for i in range(20_000)]
+    (tmp_path / "customers" / "part-0.csv").write_text("customer_id,customer_country\n" + "".join(f'{i},"a ""b"", c"\n' for i, _ in rows))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        landed = read_raw(spark, str(tmp_path), "customers", "csv")
+        assert landed.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, landed.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_refresh_empties_months_that_lose_their_last_customer(spark, tmp_path):
     def build(last_day: str, name: str) -> RetentionBuild:
         frames = {
