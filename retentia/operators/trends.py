@@ -1,8 +1,8 @@
 """Daily trends: peak cut, trailing means, segment series and gap-free grids.
 
 Inputs here are already aggregated to at most (segments x calendar days)
-rows, so windows without a partition key (peak day, trailing means over the
-whole calendar) run on a bounded number of rows.
+rows. Windows without a partition key (trailing means over the whole calendar)
+run only on tables with one row a day.
 """
 
 from __future__ import annotations
@@ -23,21 +23,15 @@ def daily_trend(counts: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def cut_at_peak(df: DataFrame, measure: str, day_total: str | None = None) -> DataFrame:
+def cut_at_peak(df: DataFrame, measure: str) -> DataFrame:
     """Keep days on or before the day with the largest total (earliest on ties).
 
-    day_total names the per-day total when df holds several rows per day;
-    otherwise the measure itself is the day's total.
+    df may hold several rows per day, whose measures are summed. The peak is
+    found from one row per day, and all rows are filtered where they are.
     """
-    whole = Window.partitionBy()
-    if day_total is None:
-        total = F.col(measure)
-        df = df.withColumn("_total", total)
-    else:
-        df = df.withColumn("_total", F.sum(measure).over(Window.partitionBy("date_day")))
-    top = F.max("_total").over(whole)
-    peak_day = F.min(F.when(F.col("_total") == top, F.col("date_day"))).over(whole)
-    return df.withColumn("_peak", peak_day).filter(F.col("date_day") <= F.col("_peak")).drop("_total", "_peak")
+    totals = df.groupBy("date_day").agg(F.sum(measure).alias("total"))
+    peak = totals.orderBy(F.desc("total"), "date_day").limit(1).select("date_day")
+    return df.filter(F.col("date_day") <= peak.scalar())
 
 
 def trailing_mean(df: DataFrame, measure: str, out: str, rows: int = 7, by: tuple = ()) -> DataFrame:
@@ -60,7 +54,7 @@ def segment_daily_trend(runs_attr: DataFrame, params: RetentionParams = DEFAULT)
     the overall peak day, known categories only."""
     seg = segment_runs(runs_attr, params.unknown_label)
     counts = daily_counts(seg, params, by=("customer_country", "category"))
-    cut = cut_at_peak(counts, "active_customers", day_total="date_day")
+    cut = cut_at_peak(counts, "active_customers")
     return cut.filter(
         F.col("customer_country").isin(*params.focus_countries) & (F.col("category") != params.unknown_label)
     ).select("date_day", "customer_country", "category", "active_customers")
