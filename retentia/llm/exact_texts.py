@@ -73,6 +73,8 @@ def _final(merged: DataFrame, folder: str, depth: int) -> DataFrame:
     dealt = dealt.join(pieces, "bucket", "left").withColumn("piece", F.coalesce(F.pmod(F.xxhash64("id"), "pieces"), F.lit(-1)))
     schema = _schema(dealt.schema["key"].dataType)
     columns = schema.names
+    # Tasks grow in number, not in size: with the session's number of partitions each would hold more and more buckets.
+    dealt = dealt.repartition(total // BUCKET_BYTES + 1, "bucket", "piece")
     found = dealt.groupBy("bucket", "piece").applyInArrow(lambda group: _merged(group, group["piece"][0].as_py() < 0).select(columns), schema)
     if overfull:
         found = written(found, folder, f"spill-{depth}")

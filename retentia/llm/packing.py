@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from retentia.llm.pieces import WordIds
 from retentia.llm.tables import map_texts, shared_folder, table, written
+from retentia.llm.text_arrays import byte_set, text_bytes
 
 LENGTH = 2048
 #: Windows that a partition keeps open.
@@ -25,6 +27,12 @@ END = 1
 MERGED = 512
 #: Texts tokenized at once.
 TEXTS = 256
+#: Words encoded at once.
+WORDS = 1024
+PUNCTUATION = byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+#: How special tokens begin.
+SPECIAL = b"<|"
 
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, full boolean"
 COLUMNS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -97,14 +105,40 @@ _words: dict[str, WordIds] = {}
 
 
 def word_ids(path: str) -> WordIds:
-    """Ids by the tokenizer file at `path`, which drops white space, so that words can be encoded one by one."""
+    """Ids of UTF-8 words by the tokenizer file at `path`, which drops white space, so that words can be encoded one by one."""
     if path not in _words:
+        # Spark's tasks use all cores already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own = Tokenizer.from_file(path)
-        encode = lambda words: [np.array(e.ids, "<u4").tobytes() for e in own.encode_batch_fast(words, add_special_tokens=False)]
+
+        def encode(words: list[bytes]) -> Iterator[bytes]:
+            for i in range(0, len(words), WORDS):
+                for found in own.encode_batch_fast([w.decode() for w in words[i : i + WORDS]], add_special_tokens=False):
+                    yield struct.pack(f"<{len(found)}I", *found.ids)
+
         _words[path] = WordIds(encode)
     return _words[path]
 
 
+def split_words(texts: pa.Array) -> list[list[bytes]]:
+    """Words of each text, cut as well where a letter or digit meets punctuation, with A-Z lowered.
+
+    The tokenizer does both, so the ids stay the same and there are far fewer
+    words to encode. Texts that may hold special tokens are only cut at spaces.
+    """
+    data, offsets = text_bytes(texts)
+    ends = np.flatnonzero(ALPHANUMERIC[data[:-1]] & PUNCTUATION[data[1:]]) + 1
+    cut = np.insert(data, ends, ord(" ")).tobytes().lower()
+    whole, at = data.tobytes(), (offsets + np.searchsorted(ends, offsets)).tolist()
+    # A cut between two texts belongs to neither, as a space it adds no word.
+    out = [cut[a:b].replace(b"\n", b" ").split(b" ") for a, b in zip(at, at[1:], strict=False)]
+    if SPECIAL in whole:
+        for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            if SPECIAL in whole[a:b]:
+                out[i] = whole[a:b].replace(b"\n", b" ").split(b" ")
+    return out
+
+
 def pack(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", length: int = LENGTH, open_windows: int = OPEN) -> DataFrame:
     """Pieces of all documents, packed into sequences of `length` tokens.
 
@@ -124,8 +158,7 @@ def pack(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", le
         for batch in batches:
             for k in range(0, len(batch), TEXTS):
                 part = batch.slice(k, TEXTS)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
-                for own, found in zip(part.column("key").to_pylist(), ids.join(texts), strict=True):
+                for own, found in zip(part.column("key").to_pylist(), ids.join(split_words(part.column("text"))), strict=True):
                     packer.add(own, 0, found + end, len(found) // 4 + 1)
                 yield packer.rows(arrow)
         packer.close(False)

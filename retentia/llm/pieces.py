@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import AnyStr
 
-#: Words remembered by a Python worker. Frequent words come early, so the first ones are kept.
-REMEMBERED = 500_000
+#: Memory that a Python worker gives to remembered words. Frequent words come early, so the first ones are kept.
+REMEMBERED_BYTES = 96 << 20
+#: What a word and its ids take besides their own bytes.
+ENTRY_BYTES = 170
 
 
 class WordIds:
     """Looks up the ids of words; only words not seen before are encoded, all of a call together."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = REMEMBERED) -> None:
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[AnyStr]], Iterable[bytes]], room: int = REMEMBERED_BYTES) -> None:
+        self.encode, self.room, self.known = encode, room, {}
 
-    def join(self, texts: list[list[str]]) -> list[bytes]:
+    def join(self, texts: list[list[AnyStr]]) -> list[bytes]:
         """For each text, given as its words, the ids of all words in a row."""
-        get, out = self.known.get, []
-        found = [list(map(get, words)) for words in texts]
-        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
-        new = list({words[i] for words, own in zip(texts, gaps, strict=True) for i in own})
-        fresh = dict(zip(new, self.encode(new), strict=True)) if new else {}
-        if len(self.known) < self.limit:
-            self.known.update(fresh)
-        for words, row, own in zip(texts, found, gaps, strict=True):
-            for i in own:
-                row[i] = fresh[words[i]]
-            out.append(b"".join(row))
+        known = self.known
+        new = list(set().union(*texts).difference(known))
+        known.update(zip(new, self.encode(new), strict=True) if new else ())
+        out = [b"".join(map(known.__getitem__, words)) for words in texts]
+        if self.room > 0:
+            self.room -= sum(map(len, new)) + sum(map(len, map(known.__getitem__, new))) + len(new) * ENTRY_BYTES
+        else:
+            for word in new:
+                del known[word]
         return out

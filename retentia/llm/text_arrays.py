@@ -21,7 +21,7 @@ BLOCK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     out = np.zeros(256, bool)
     for first, last in ranges:
         out[first : last + 1] = True
@@ -29,9 +29,9 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 #: Space and the control characters from tab to carriage return.
-WHITE_SPACE = _byte_set((0x20, 0x20), (0x09, 0x0D))
+WHITE_SPACE = byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Everything in ASCII but letters and digits.
-NOT_ALPHANUMERIC = _byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+NOT_ALPHANUMERIC = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
 @lru_cache(2)

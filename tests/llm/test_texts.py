@@ -11,7 +11,7 @@ from retentia.llm import byte_pairs, likelihood, packing, sharding, url_rules
 from retentia.llm.lattice import PieceLattice, vocabulary_pieces
 from retentia.llm.word_table import word_counts
 
-ODD = [None, "", " ", "a  b", "a   b \n c  ", "it's\tHER’S  ", "x" * 5000, "Ünï ç漢字 123 ²", "<|endoftext|> a<|endoftext|>", "é́\x1c\x85z", "word, " * 3000]
+ODD = [None, "", " ", "a  b", "a   b \n c  ", "it's\tHER’S  ", "x" * 5000, "Ünï ç漢字 123 ²", "<|endoftext|> a<|endoftext|>", "<|ENDOFTEXT|>, Abc", "It'S, (YOU'RE). 12,5%!! a\t, é, É., ΑΣ. 's' x'", "é́\x1c\x85z", "word, " * 3000]
 
 
 def tokenizer(name):
