@@ -65,7 +65,7 @@ def test_copies_take_one_place_in_a_sample(spark):
 
 def test_toxic_word_is_found_in_held_out_and_long_texts(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
-    model = toxicity.train(docs.filter("doc_id < 400"))
+    model = toxicity.train(docs, docs.filter("doc_id < 400").select("doc_id", "toxic"))
     rest = toxicity.score_documents(docs.filter("doc_id >= 400"), model).collect()
     assert sum(r.toxic == r.predicted for r in rest) >= 0.97 * len(rest)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "toktok " * 9000 + "grumf")], "doc_id long, text string")
