@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,8 @@ def assign_shards(df: DataFrame, key: str, size: str, shards: int, seed: int = 1
     Keys (a long column, such as a hash of the text) are sampled with a chance
     proportional to size. Their quantiles cut the keys into ranges, each of which
     goes to one shard. A range of over twice the mean is subdivided by key, so
-    rows with equal keys stay together; only a single key so heavy is split.
+    rows with equal keys stay together; only a key that no shard has room for is
+    split over shards.
     Sizes must be positive; null keys count as 0. Existing columns named shard
     or slot are replaced. The driver holds the boundaries and one sum for each
     range, at most a few hundred for each shard however many rows there are.
@@ -50,7 +52,7 @@ def assign_shards(df: DataFrame, key: str, size: str, shards: int, seed: int = 1
     sums = ranged.groupBy("range").agg(F.sum("size").alias("size"), (F.min("key") == F.max("key")).alias("one_key")).collect()
     ranged = _with_part(ranged, [(r["range"], int(r["size"] * wanted / total), r["one_key"]) for r in sums if r["size"] > 2 * total / wanted])
     cells = ranged.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    placed = spark.createDataFrame(_deal([tuple(c) for c in cells], shards), "range int, part int, shard int, first long")
+    placed = spark.createDataFrame(_deal([tuple(c) for c in cells], shards, {r["range"] for r in sums if r["one_key"]}), "range int, part int, shard int, first long")
     slot = F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "draw")) - 1 + F.col("first")
     return ranged.join(F.broadcast(placed), ["range", "part"]).select("row.*", "shard", slot.alias("slot"))
 
@@ -62,14 +64,29 @@ def _with_part(ranged: DataFrame, overfull: list[tuple[int, int, bool]]) -> Data
     return ranged.join(F.broadcast(split), "range", "left").withColumn("part", part).drop("parts", "one_key")
 
 
-def _deal(cells: list[tuple[int, int, float, int]], shards: int) -> list[tuple[int, int, int, int]]:
-    """Give each range, largest first, to the shard with the least so far; (range, part, shard, its first slot)."""
+def _deal(cells: list[tuple[int, int, float, int]], shards: int, one_key: set[int]) -> list[tuple[int, int, int, int]]:
+    """Give ranges, largest first, to the shard with the least so far; (range, part, shard, its first slot).
+
+    The parts of a range with a single key go to one shard while it has room for all of them.
+    """
     loads, filled, out = [(0.0, s) for s in range(shards)], [0] * shards, []
-    for where, part, size, n in sorted(cells, key=lambda c: (-c[2], c[0], c[1])):
-        load, shard = heapq.heappop(loads)
-        out.append((where, part, shard, filled[shard]))
-        filled[shard] += n
-        heapq.heappush(loads, (load + size, shard))
+    room = sum(c[2] for c in cells) / shards * (1 + 1 / RANGES_PER_SHARD)
+    groups: dict[tuple[int, int], list] = defaultdict(list)
+    for cell in sorted(cells):
+        groups[cell[0], -1 if cell[0] in one_key else cell[1]].append(cell)
+    waiting = [(-sum(c[2] for c in own), own) for own in groups.values()]
+    heapq.heapify(waiting)
+    while waiting:
+        size, own = heapq.heappop(waiting)
+        load, shard = loads[0]
+        if len(own) > 1 and load - size > room:
+            for cell in own:
+                heapq.heappush(waiting, (-cell[2], [cell]))
+            continue
+        heapq.heapreplace(loads, (load - size, shard))
+        for where, part, _, n in own:
+            out.append((where, part, shard, filled[shard]))
+            filled[shard] += n
     return out
 
 

@@ -53,20 +53,18 @@ def test_packed_pieces_hold_every_token_once(spark):
 
 
 def test_shards_are_even_and_keep_equal_keys_together(spark):
-    rows = [(i, i % 400, 1 + i % 7, "x") for i in range(4000)] + [(i, -5, 3, "x") for i in range(4000, 6000)]
+    rows = [(i, i % 400, 1 + i % 7, "x") for i in range(4000)] + [(i, -5, 4, "x") for i in range(4000, 7000)]
+    rows += [(i, -6, 2, "x") for i in range(7000, 10_000)]
     placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, key long, size long, shard string"), "key", "size", 4).collect()
     loads, slots, homes = defaultdict(int), defaultdict(list), defaultdict(set)
     for r in placed:
         loads[r.shard] += r.size
         slots[r.shard].append(r.slot)
         homes[r.key].add(r.shard)
-    assert len(placed) == 6000 and max(loads.values()) - min(loads.values()) < 0.02 * sum(loads.values())
+    assert len(placed) == 10_000 and max(loads.values()) - min(loads.values()) < 0.02 * sum(loads.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    heavy = 2 * sum(loads.values()) / (4 * sharding.RANGES_PER_SHARD)
-    sizes = defaultdict(int)
-    for r in placed:
-        sizes[r.key] += r.size
-    assert all(len(h) == 1 for key, h in homes.items() if sizes[key] <= heavy) and len(homes[-5]) == 4
+    # Key -5 is heavier than a shard, key -6 is most of one.
+    assert all(len(h) == 1 for key, h in homes.items() if key != -5) and len(homes[-5]) > 1
     empty = sharding.assign_shards(spark.createDataFrame([], "key long, size long"), "key", "size", 4)
     assert empty.count() == 0
 
