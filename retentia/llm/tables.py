@@ -22,9 +22,15 @@ def map_texts(docs: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iter
     """docs.mapInArrow in batches of bounded size, however long the texts are.
 
     The bound is a setting of the session, which keeps it for later queries too.
+    Workers outlive their tasks, so each task gives back the memory of its batches.
     """
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from change(batches)
+        pa.default_memory_pool().release_unused()
+
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return docs.mapInArrow(change, schema)
+    return docs.mapInArrow(mapped, schema)
 
 
 def fold(key: str, folds: int) -> Column:
