@@ -15,8 +15,12 @@ def _build(spark: SparkSession, base: str) -> RetentionBuild:
     return job_build(spark, base)
 
 
+def active_daily_frame(b: RetentionBuild) -> DataFrame:
+    return b.daily_counts.select("date_day", "active_customers", "panel_customers")
+
+
 def active_customers_daily(spark: SparkSession, base: str) -> DataFrame:
-    return _build(spark, base).daily_counts.select("date_day", "active_customers", "panel_customers")
+    return active_daily_frame(_build(spark, base))
 
 
 def active_subscribers_now(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +55,10 @@ def monthly_churn_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_customers_by_segment(spark: SparkSession, base: str) -> DataFrame:
-    b = _build(spark, base)
+    return new_by_segment_frame(_build(spark, base))
+
+
+def new_by_segment_frame(b: RetentionBuild) -> DataFrame:
     p = b.params
     inside = F.col("first_seen_date").between(F.lit(p.spine_start), F.lit(p.spine_end))
     return (
@@ -66,46 +73,31 @@ def new_customers_by_segment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def acquisition_category_performance(spark: SparkSession, base: str, offsets=(30, 90, 180)) -> DataFrame:
+    return category_performance_frame(_build(spark, base), offsets)
+
+
+def category_performance_frame(b: RetentionBuild, offsets=(30, 90, 180)) -> DataFrame:
     """New customers per (first-seen month, category) and the share active N days on.
 
-    Each customer is checked on first_seen_date + N against its active runs
-    (equi-join on customer_id plus a range condition; a customer has at most
-    one run per calendar day, so the join stays linear).
+    A customer's runs are disjoint, so at most one holds first_seen_date + N: the
+    active customers are counted run by run, without a join or a shuffle by
+    customer. Customers whose day N lies after as_of or the calendar don't count.
     """
-    b = _build(spark, base)
-    p = b.params
-    horizon = F.lit(min(p.as_of, p.spine_end))
-    cust = b.customer_master.filter(F.col("first_seen_date").isNotNull()).select(
-        "customer_id",
-        F.trunc("first_seen_date", "month").alias("cohort_month"),
-        F.col("taxonomy_business_category_group").alias("category"),
-        "first_seen_date",
-    )
-    checks = cust.select(
-        "customer_id", "first_seen_date", F.explode(F.array(*[F.lit(n) for n in offsets])).alias("offset")
-    ).select("customer_id", "offset", F.date_add("first_seen_date", F.col("offset")).alias("target"))
-    checks = checks.filter(F.col("target") <= horizon)
-    runs = b.activity_runs.filter(F.col("subscription_count") > 0).select(
-        F.col("customer_id").alias("r_customer_id"), "run_start", "run_end"
-    )
-    hits = checks.join(
-        runs,
-        (checks.customer_id == runs.r_customer_id) & checks.target.between(runs.run_start, runs.run_end),
-        "left",
-    ).select("customer_id", "offset", F.col("run_start").isNotNull().alias("hit"))
-    flags = hits.groupBy("customer_id").agg(
-        *[F.max(F.when(F.col("offset") == n, 1)).alias(f"e{n}") for n in offsets],
-        *[F.max(F.when((F.col("offset") == n) & F.col("hit"), 1)).alias(f"a{n}") for n in offsets],
-    )
-    per_customer = cust.join(flags, "customer_id", "left")
-    aggs = [F.count(F.lit(1)).alias("new_customers")]
-    for n in offsets:
-        aggs += [F.count(F.col(f"e{n}")).alias(f"eligible_d{n}"), F.count(F.col(f"a{n}")).alias(f"active_d{n}")]
-    grouped = per_customer.groupBy("cohort_month", "category").agg(*aggs)
+    horizon = F.lit(min(b.params.as_of, b.params.spine_end))
+    groups = [F.trunc("first_seen_date", "month").alias("cohort_month"), F.col("taxonomy_business_category_group").alias("category")]
+    day = {n: F.date_add("first_seen_date", n) for n in offsets}
+    due = lambda n: day[n] <= horizon
+    customers = b.customer_master.filter(F.col("first_seen_date").isNotNull()).groupBy(*groups)
+    customers = customers.agg(F.count(F.lit(1)).alias("new_customers"), *(F.count_if(due(n)).alias(f"eligible_d{n}") for n in offsets))
+    active = b.runs_attr.filter(F.col("subscription_count") > 0).groupBy(*groups)
+    active = active.agg(*(F.count_if(due(n) & day[n].between(F.col("run_start"), F.col("run_end"))).alias(f"active_d{n}") for n in offsets))
+    # Categories are never null in the master.
+    joined = customers.join(active, ["cohort_month", "category"], "left")
     cols = ["cohort_month", "category", "new_customers"]
     for n in offsets:
-        cols += [f"eligible_d{n}", f"active_d{n}", ratio4(F.col(f"active_d{n}"), F.col(f"eligible_d{n}")).alias(f"rate_d{n}")]
-    return grouped.select(*cols)
+        found = F.coalesce(f"active_d{n}", F.lit(0)).cast("long")
+        cols += [f"eligible_d{n}", found.alias(f"active_d{n}"), ratio4(found, F.col(f"eligible_d{n}")).alias(f"rate_d{n}")]
+    return joined.select(*cols)
 
 
 def _period_start(unit: str, c):
@@ -207,5 +199,8 @@ def segment_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    b = _build(spark, base)
+    return segment_retention_frame(_build(spark, base))
+
+
+def segment_retention_frame(b: RetentionBuild) -> DataFrame:
     return cohorts.segment_cohort_retention(b.customer_master, b.runs_attr, b.params)

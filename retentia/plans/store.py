@@ -2,8 +2,9 @@
 
 Tables are full-refresh parquet writes (overwrite). The daily fact is
 partitioned by month so later jobs prune to the months they need and an
-incremental refresh can overwrite single month partitions (dynamic partition
-overwrite). Reading a written table back also cuts the lineage, so a lost
+incremental refresh can overwrite single month partitions. Each write says
+itself whether it replaces the table or only its own partitions, whatever the
+session's spark.sql.sources.partitionOverwriteMode is. Reading a written table back also cuts the lineage, so a lost
 executor never forces a recomputation from the raw tables.
 """
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from retentia.operators import panel
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite", whole: bool = True) -> str:
+    """Write df at path. An overwrite replaces the whole table, or without `whole` only the partitions that df has."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,8 +54,8 @@ def write_daily_fact(runs_attr: DataFrame, path: str, months: list | None = None
     months and customers, so a month folder receives files from a few tasks
     only and each file holds one customer range. The days are generated after
     the shuffle, inside the tasks, and sorted by customer and day within each
-    month. With `months`, only those month partitions are produced (dynamic
-    partition overwrite then replaces just them).
+    month. With `months`, only those month partitions are produced and replaced;
+    without, the whole table is.
     """
     segments = panel.month_segments(runs_attr)
     if months is not None:
@@ -61,4 +63,11 @@ def write_daily_fact(runs_attr: DataFrame, path: str, months: list | None = None
     segments = segments.repartitionByRange("month_start_date", "customer_id")
     daily = panel.fct_customer_daily(panel.customer_day_activity(segments))
     out = with_month_partition(daily).sortWithinPartitions("month_start_date", "customer_id", "date_day")
-    return write_table(out, path, ["month_start_date"], mode)
+    return write_table(out, path, ["month_start_date"], mode, whole=months is None)
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folder of each partition of a table partitioned by one column, by the column's value."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where) if s.isDirectory()]
+    return {name.partition("=")[2]: f"{path}/{name}" for name in names if "=" in name}

@@ -2,9 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retentia.plans import feeds, marts
 from retentia.plans.build import RetentionBuild
+from retentia.plans.catalogue import MartCatalogue, read_parts
 from retentia.plans.reference_sql import query_sql
 from retentia.plans.store import write_daily_fact
 from retentia.sources.landing import RAW_SCHEMAS, read_raw
@@ -68,16 +70,17 @@ def test_build_marts_laws_and_counts(spark, sf0001, tmp_path):
     )
     assert len(counts) == 14
     raw_activity = len(_raw_rows(sf0001, "activity"))
-    valid = spark.read.parquet(str(tmp_path / "marts" / "stg_activity")).filter("is_valid_interval = 1").count()
+    tables = MartCatalogue(spark, str(tmp_path / "marts")).current()
+    valid = read_parts(spark, tables["stg_activity"]).filter("is_valid_interval = 1").count()
     assert counts["activity_quarantine"] + valid == raw_activity == counts["stg_activity"]
     assert counts["customer_master"] == counts["dim_customer"] == counts["stg_customers"]
     assert counts["fct_customer_daily"] == counts["customer_day_activity"]
     for name in ("cohort_retention", "subscription_periods", "customer_master", "customer_day_activity"):
         assert counts[name] == len(duckdb_result(sf0001, query_sql(name))), name
-    fact = spark.read.parquet(str(tmp_path / "marts" / "fct_customer_daily"))
-    assert "month_start_date" in fact.columns
-    tests = spark.read.parquet(str(tmp_path / "marts" / "_data_tests"))
-    assert tests.count() == 23
+    for month, path in tables["fct_customer_daily"].items():
+        days = spark.read.parquet(path).selectExpr("trunc(date_day, 'month') as month").distinct().collect()
+        assert [str(r.month) for r in days] == ([month] if month else [])
+    assert read_parts(spark, tables["data_tests"]).count() == 23
 
 
 def test_quoted_csv_values_land_unchanged(spark, tmp_path):
@@ -104,6 +107,28 @@ def test_csv_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_daily_fact_writes_do_not_depend_on_the_session(spark, tmp_path, mode):
+    def runs(*spans):
+        rows = [("1", start, end, 1, start, "UK", "A", 1) for start, end in spans]
+        days = "customer_id string, run_start string, run_end string, subscription_count long, first_seen_date string, customer_country string, taxonomy_business_category_group string, is_active_customer int"
+        return spark.createDataFrame(rows, days).withColumns({c: F.to_date(c) for c in ("run_start", "run_end", "first_seen_date")})
+
+    def days():
+        return {str(r.month_start_date): r["count"] for r in spark.read.parquet(path).groupBy("month_start_date").count().collect()}
+
+    path, before = str(tmp_path / "fact"), spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        write_daily_fact(runs(("2020-01-30", "2020-03-02")), path)
+        write_daily_fact(runs(("2020-02-01", "2020-02-05"), ("2020-03-01", "2020-03-09")), path, months=["2020-02-01"])
+        assert days() == {"2020-01-01": 2, "2020-02-01": 5, "2020-03-01": 2}
+        write_daily_fact(runs(("2020-03-01", "2020-03-09")), path)
+        assert days() == {"2020-03-01": 9}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
 def test_refresh_empties_months_that_lose_their_last_customer(spark, tmp_path):
     def build(last_day: str, name: str) -> RetentionBuild:
         frames = {
