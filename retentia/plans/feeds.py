@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentia.operators import feeds, panel, refresh
-from retentia.params import FEED_PARAMS, RetentionParams
+from retentia.operators import deliveries, feeds, panel, refresh
+from retentia.params import DEFAULT, FEED_PARAMS, RetentionParams
 from retentia.plans.build import RetentionBuild
 from retentia.plans.store import read_table, table_exists, write_daily_fact
 from retentia.session import run_dir
@@ -183,3 +183,15 @@ def refresh_daily_fact_incremental(spark: SparkSession, base: str, params: Reten
     write_daily_fact(old.runs_attr, fact_path)
     refresh_daily_fact(spark, fact_path, old, new)
     return read_table(spark, fact_path, panel.FCT_DAILY_COLUMNS)
+
+
+def customer_country_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which country each customer had, and from when to when, after all feed deliveries."""
+    raw = _raw(spark, base, ("customers", "customer_feed"))
+    return deliveries.country_history(raw["customers"], raw["customer_feed"])
+
+
+def feed_restatement_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many delivered terms restate time before the main extract, and how far they move customers' activity."""
+    raw = _raw(spark, base, ("activity", "activity_feed"))
+    return deliveries.restatement_report(raw["activity"], raw["activity_feed"], DEFAULT.as_of, FEED_PARAMS.as_of)
