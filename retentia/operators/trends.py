@@ -7,7 +7,7 @@ run only on tables with one row a day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.operators.panel import daily_counts, one_day
@@ -26,12 +26,14 @@ def daily_trend(counts: DataFrame, new: DataFrame) -> DataFrame:
 def cut_at_peak(df: DataFrame, measure: str) -> DataFrame:
     """Keep days on or before the day with the largest total (earliest on ties).
 
-    df may hold several rows per day, whose measures are summed. The peak is
-    found from one row per day, and all rows are filtered where they are.
+    df may hold several rows per day, whose measures are summed.
     """
-    totals = df.groupBy("date_day").agg(F.sum(measure).alias("total"))
-    peak = totals.orderBy(F.desc("total"), "date_day").limit(1).select("date_day")
-    return df.filter(F.col("date_day") <= peak.scalar())
+    return df.filter(F.col("date_day") <= peak_day(df.groupBy("date_day").agg(F.sum(measure).alias(measure)), measure))
+
+
+def peak_day(totals: DataFrame, measure: str) -> Column:
+    """The day with the largest measure, the earliest on ties, from one row per day."""
+    return totals.orderBy(F.desc(measure), "date_day").limit(1).select("date_day").scalar()
 
 
 def trailing_mean(df: DataFrame, measure: str, out: str, rows: int = 7, by: tuple = ()) -> DataFrame:
@@ -49,15 +51,17 @@ def segment_runs(runs_attr: DataFrame, unknown: str = "Unknown") -> DataFrame:
     )
 
 
-def segment_daily_trend(runs_attr: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:
-    """Daily active customers per (country, category), focus countries, cut at
-    the overall peak day, known categories only."""
+def segment_daily_trend(runs_attr: DataFrame, totals: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:
+    """Daily active customers per (country, category), focus countries and known
+    categories only, cut at the peak day of all customers.
+
+    totals: active_customers by day over all segments. Other segments are left
+    out before any of their days are counted.
+    """
     seg = segment_runs(runs_attr, params.unknown_label)
+    seg = seg.filter(F.col("customer_country").isin(*params.focus_countries) & (F.col("category") != params.unknown_label))
     counts = daily_counts(seg, params, by=("customer_country", "category"))
-    cut = cut_at_peak(counts, "active_customers")
-    return cut.filter(
-        F.col("customer_country").isin(*params.focus_countries) & (F.col("category") != params.unknown_label)
-    ).select("date_day", "customer_country", "category", "active_customers")
+    return counts.filter(F.col("date_day") <= peak_day(totals, "active_customers")).select("date_day", "customer_country", "category", "active_customers")
 
 
 def dense_segment_trend(trend: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:

@@ -43,7 +43,7 @@ def new_customer_headroom(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_trend_frame(b: RetentionBuild) -> DataFrame:
-    return trends.segment_daily_trend(b.runs_attr, b.params)
+    return trends.segment_daily_trend(b.runs_attr, b.daily_counts, b.params)
 
 
 def segment_daily_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -68,8 +68,12 @@ def cohort_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cohort_matrix(spark: SparkSession, base: str, months: int = 12) -> DataFrame:
+    return cohort_matrix_frame(_build(spark, base), months)
+
+
+def cohort_matrix_frame(b: RetentionBuild, months: int = 12) -> DataFrame:
     """One row per cohort, retention at month offsets 0..months as columns."""
-    curve = cohort_curve_frame(_build(spark, base), months)
+    curve = cohort_curve_frame(b, months)
     wide = (
         curve.groupBy("cohort_month", "cohort_label", "cohort_year")
         .pivot("month_index", list(range(months + 1)))
@@ -99,7 +103,10 @@ def survival_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survival_by_segment(spark: SparkSession, base: str, min_size: int = 100) -> DataFrame:
-    b = _build(spark, base)
+    return survival_by_segment_frame(_build(spark, base), min_size)
+
+
+def survival_by_segment_frame(b: RetentionBuild, min_size: int = 100) -> DataFrame:
     labelled = trends.segment_runs(b.runs_attr, b.params.unknown_label)
     spans = survival.customer_lifespans(
         labelled.select(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from retentia.functions import clean_trim, parse_date
 from retentia.operators.frames import one_row, unpivot
+from retentia.plans.store import materialise
+from retentia.session import run_dir
 from retentia.sources import read_raw_tables
 
 
@@ -164,12 +166,12 @@ def audit_verdict(raw: dict[str, DataFrame]) -> DataFrame:
     return rows.unionByName(overall)
 
 
-def raw_data_audit_report(raw: dict[str, DataFrame], limit: int = 50) -> tuple[DataFrame, DataFrame | None]:
-    """The verdict table and, when the inverted-interval check fails, its sample.
+def raw_data_audit_report(raw: dict[str, DataFrame], path: str, limit: int = 50) -> tuple[DataFrame, DataFrame | None]:
+    """The verdict table, written at `path`, and a sample of inverted intervals when their check fails.
 
-    The sample is built only when the check fails (one small count decides).
+    The audit runs once; its ten written rows decide on the sample.
     """
-    verdict = audit_verdict(raw)
+    verdict = materialise(raw["activity"].sparkSession, audit_verdict(raw).coalesce(1), path)
     failing = verdict.filter((F.col("check") == "activity_inverted_intervals") & (F.col("status") == "FAIL"))
     sample = inverted_sample(raw, limit) if failing.limit(1).count() > 0 else None
     return verdict, sample
@@ -201,7 +203,7 @@ def audit_inverted_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_data_audit(spark: SparkSession, base: str) -> DataFrame:
     """The verdict table; prints a sample of inverted intervals when their check fails."""
-    verdict, sample = raw_data_audit_report(_raw(spark, base))
+    verdict, sample = raw_data_audit_report(_raw(spark, base), run_dir(spark, "audit"))
     if sample is not None:
         sample.show(50, truncate=False)
     return verdict

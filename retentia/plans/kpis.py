@@ -137,12 +137,15 @@ def monthly_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    return approx_active_frame(_build(spark, base), rsd)
+
+
+def approx_active_frame(b: RetentionBuild, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct active customers per month.
 
     Sketches merge map-side, so no (customer, month) pair is shuffled; the
     month set comes from the exact daily counts.
     """
-    b = _build(spark, base)
     months = b.daily_counts.select(F.trunc("date_day", "month").alias("month_start_date")).distinct()
     active = b.activity_runs.filter(F.col("subscription_count") > 0).select(
         "customer_id",
@@ -159,12 +162,15 @@ def approx_monthly_active_customers(spark: SparkSession, base: str, rsd: float =
 
 
 def approx_duration_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    return approx_durations_frame(_build(spark, base), accuracy)
+
+
+def approx_durations_frame(b: RetentionBuild, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 / p90 / p99 of period duration per category.
 
     percentile_approx keeps a bounded sketch per group (rank error about
     1/accuracy) and merges it map-side.
     """
-    b = _build(spark, base)
     labels = b.dim_customer.select(
         "customer_id", label_or_unknown("taxonomy_business_category_group", b.params.unknown_label).alias("category")
     )

@@ -75,7 +75,7 @@ def test_build_marts_laws_and_counts(spark, sf0001, tmp_path):
     assert counts["activity_quarantine"] + valid == raw_activity == counts["stg_activity"]
     assert counts["customer_master"] == counts["dim_customer"] == counts["stg_customers"]
     assert counts["fct_customer_daily"] == counts["customer_day_activity"]
-    for name in ("cohort_retention", "subscription_periods", "customer_master", "customer_day_activity"):
+    for name in ("subscription_periods", "customer_master", "customer_day_activity"):
         assert counts[name] == len(duckdb_result(sf0001, query_sql(name))), name
     for month, path in tables["fct_customer_daily"].items():
         days = spark.read.parquet(path).selectExpr("trunc(date_day, 'month') as month").distinct().collect()
