@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.llm.convolution import ConvolutionalClassifier
-from retentia.llm.tables import bounded_sample, fold, map_texts, table
+from retentia.llm.tables import bounded_sample, fold, map_texts, release_memory, table
 from retentia.llm.text_arrays import text_bytes
 
 #: Given to texts that are null or have no letter.
@@ -121,6 +121,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_langu
         _, shares = model.shares(sample["text"].combine_chunks().filter(pa.array(held_out)))
         for k in set(labels[held_out]):
             model.limits[k] = np.quantile(1 - shares[labels[held_out] == k, -1], 0.005) / 2
+        release_memory()
     return model
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -33,6 +34,14 @@ def map_texts(docs: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iter
     return docs.mapInArrow(mapped, schema)
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and numpy have freed back to the machine, which the allocators else keep for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row: CRC-32 of the key's decimal text, modulo folds. Null keys are in fold -1."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(-1))
