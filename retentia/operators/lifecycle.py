@@ -120,3 +120,68 @@ def weekly_retention(master: DataFrame, runs_attr: DataFrame) -> DataFrame:
     counts = active.groupBy("cohort_week", index).agg(F.count(F.lit(1)).alias("active_customers"))
     joined = counts.join(sizes, "cohort_week")
     return joined.select("cohort_week", "week_index", "cohort_size", "active_customers", ratio4(F.col("active_customers"), F.col("cohort_size")).alias("retention_rate"))
+
+
+def activity_changes(valid: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:
+    """Days up to as_of on which a customer turns active or inactive: customer_id, day, active, next_day.
+
+    next_day is that of the customer's next change, null if there is none. The
+    first change of each customer is their first active day.
+    """
+    rows = valid.select("customer_id", F.col("from_date").alias("start_date"), F.col("to_date").alias("end_date"))
+    # As text, since Python dates before the year 1000 don't convert.
+    earliest = F.lit("0001-01-01").cast("date")
+    runs = panel.activity_runs(rows, None, replace(params, spine_start=earliest, spine_end=params.as_of))
+    states = runs.select("customer_id", F.col("run_start").alias("day"), (F.col("subscription_count") > 0).alias("active"))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    changes = states.withColumn("before", F.lag("active").over(w)).filter(~F.col("active").eqNullSafe(F.col("before"))).drop("before")
+    return changes.withColumn("next_day", F.lead("day").over(w))
+
+
+def _by_day(counts: DataFrame, day: str, first: int, last: int) -> tuple[DataFrame, Window]:
+    """counts with a row for each category and day from first to last, and a window over the days so far."""
+    days = counts.select("category").distinct().select("category", F.explode(F.sequence(F.lit(first), F.lit(last))).alias(day))
+    return days.join(counts, ["category", day], "left"), Window.partitionBy("category").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def value_curve(valid: DataFrame, master: DataFrame, params: RetentionParams = DEFAULT, days: int = 365) -> DataFrame:
+    """Active, lost and returned customers on each day since their first one, and expected active days so far, by category.
+
+    A customer counts as long as the day isn't after as_of. Only changes of state
+    are summed, so work grows with them and not with customers times days.
+    """
+    customers = master.filter(F.col("first_seen_date") <= F.lit(params.as_of)).select("customer_id", "first_seen_date", F.col("taxonomy_business_category_group").alias("category"))
+    changes = activity_changes(valid, params).join(customers, "customer_id")
+    offset, after = F.datediff("day", "first_seen_date"), F.datediff(F.lit(params.as_of), "first_seen_date") + 1
+    names = ("observed", "active", "lost", "returned")
+
+    def event(day: Column, **counts: Column) -> Column:
+        return F.struct(day.alias("day_offset"), *(F.coalesce(counts.get(n, F.lit(0)).cast("long"), F.lit(0)).alias(n) for n in names))
+
+    new, active = F.col("day") == F.col("first_seen_date"), F.col("active")
+    change = event(offset, observed=new, active=F.when(active, 1).otherwise(-1), lost=~active, returned=active & ~new)
+    # The customer's last state ends with the day after as_of.
+    leaves = F.when(F.col("next_day").isNull(), event(after, observed=F.lit(-1), active=-active.cast("int")))
+    events = changes.select("category", F.explode(F.array_compact(F.array(change, leaves))).alias("e")).select("category", "e.*").filter(F.col("day_offset") < days)
+    filled, so_far = _by_day(events.groupBy("category", "day_offset").agg(*(F.sum(n).alias(n) for n in names)), "day_offset", 0, days - 1)
+    on_day = lambda n: F.coalesce(n, F.lit(0)).alias(f"{n}_customers")
+    total = filled.select("category", "day_offset", *(F.sum(n).over(so_far).alias(f"{n}_customers") for n in names[:2]), on_day("lost"), on_day("returned")).filter("observed_customers > 0")
+    share = total.withColumn("active_share", F.col("active_customers").cast("double") / F.col("observed_customers"))
+    return share.withColumn("expected_active_days", F.sum("active_share").over(so_far))
+
+
+def return_curve(valid: DataFrame, master: DataFrame, params: RetentionParams = DEFAULT, days: int = 365) -> DataFrame:
+    """How many lapsed customers return on each day after their last active one, and by then in all, by category.
+
+    A lapse waits until the customer returns or as_of is reached, so those that
+    can't be followed to the end still count for the days that are known.
+    """
+    lapses = activity_changes(valid, params).filter("not active")
+    lapses = lapses.join(master.select("customer_id", F.col("taxonomy_business_category_group").alias("category")), "customer_id")
+    waits = F.datediff(F.coalesce("next_day", F.lit(params.as_of)), "day") + 1
+    ended = lapses.groupBy("category", F.least(waits, F.lit(days + 1)).alias("dormant_day")).agg(F.count(F.lit(1)).alias("ended"), F.count("next_day").alias("returned"))
+    filled, so_far = _by_day(ended, "dormant_day", 1, days + 1)
+    ahead = Window.partitionBy("category").orderBy("dormant_day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    counts = filled.select("category", "dormant_day", F.sum("ended").over(ahead).alias("waiting_lapses"), F.coalesce("returned", F.lit(0)).alias("returned_lapses"))
+    rates = counts.filter((F.col("waiting_lapses") > 0) & (F.col("dormant_day") <= days)).withColumn("return_rate", F.col("returned_lapses").cast("double") / F.col("waiting_lapses"))
+    return rates.withColumn("cumulative_return_rate", 1 - F.product(1 - F.col("return_rate")).over(so_far))

@@ -42,3 +42,15 @@ def cohort_retention_by_week(spark: SparkSession, base: str) -> DataFrame:
     """Weekly cohort retention, for reading early churn."""
     b = job_build(spark, base)
     return lifecycle.weekly_retention(b.customer_master, b.runs_attr)
+
+
+def customer_value_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Active status by day since acquisition and expected active days so far, by category."""
+    b = job_build(spark, base)
+    return lifecycle.value_curve(b.valid_activity, b.customer_master, b.params)
+
+
+def win_back_window(spark: SparkSession, base: str) -> DataFrame:
+    """How likely lapsed customers are to return on each day, and by when most have, by category."""
+    b = job_build(spark, base)
+    return lifecycle.return_curve(b.valid_activity, b.customer_master, b.params)

@@ -200,6 +200,53 @@ def test_restatements_equal_merging_batch_by_batch(spark, seed):
     assert rows(found) == list(plain_restatements(activity, feed, extract, as_of))
 
 
-@pytest.mark.parametrize("job", [jobs.customer_activity_runs, jobs.customer_movements_monthly, jobs.term_renewal_rates, jobs.renewal_outreach_due, jobs.reactivation_rate_by_cohort, jobs.cohort_retention_by_week])
+def plain_days(activity, categories):
+    """Per customer the category, the first day and whether each day up to the reference date is active."""
+    found = {}
+    for customer in {a[0] for a in activity}:
+        own = [(day(s), day(e) if e else DEFAULT.as_of) for c, _, s, e in activity if c == customer]
+        first = min(s for s, _ in own)
+        days = [first + dt.timedelta(days=i) for i in range((DEFAULT.as_of - first).days + 1)]
+        found[customer] = (categories.get(customer, "Unknown"), [any(s <= d <= e for s, e in own) for d in days])
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_curves_equal_a_count_of_every_day(spark, seed):
+    draw = random.Random(seed)
+    date = lambda: DEFAULT.as_of - dt.timedelta(days=draw.randint(-20, 500))
+    terms = [(str(draw.randint(1, 12)), draw.choice("AB"), *sorted((date(), date()))) for _ in range(40)]
+    activity = [(c, s, str(start), None if draw.random() < 0.1 else str(min(end, start + dt.timedelta(days=60)))) for c, s, start, end in terms]
+    categories = {str(i): draw.choice("ab") for i in range(1, 11)}
+    b = build(spark, [*activity, activity[0]], categories=list(categories.items()))
+    value, waiting = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0])
+    for category, active in plain_days(activity, categories).values():
+        for n, now in enumerate(active[:365]):
+            before = active[n - 1] if n else now
+            for i, x in enumerate((True, now, before and not now, now and not before)):
+                value[category, n][i] += x
+        for last in (i for i in range(len(active) - 1) if active[i] and not active[i + 1]):
+            for n in range(1, min(365, len(active) - 1 - last) + 1):
+                waiting[category, n][0] += 1
+                if active[last + n]:
+                    waiting[category, n][1] += 1
+                    break
+
+    curve = lifecycle.value_curve(b.valid_activity, b.customer_master, b.params).collect()
+    assert {(r[0], r[1]): list(r[2:6]) for r in curve} == value and len(curve) == len(value)
+    returns = lifecycle.return_curve(b.valid_activity, b.customer_master, b.params).collect()
+    assert {(r[0], r[1]): list(r[2:4]) for r in returns} == waiting and len(returns) == len(waiting)
+    for category in {r.category for r in curve}:
+        total = 0.0
+        for r in sorted((r for r in curve if r.category == category), key=lambda r: r.day_offset):
+            total += r.active_customers / r.observed_customers
+            assert r.expected_active_days == pytest.approx(total)
+        away = 1.0
+        for r in sorted((r for r in returns if r.category == category), key=lambda r: r.dormant_day):
+            away *= 1 - r.returned_lapses / r.waiting_lapses
+            assert r.cumulative_return_rate == pytest.approx(1 - away)
+
+
+@pytest.mark.parametrize("job", [jobs.customer_value_curve, jobs.win_back_window, jobs.customer_activity_runs, jobs.customer_movements_monthly, jobs.term_renewal_rates, jobs.renewal_outreach_due, jobs.reactivation_rate_by_cohort, jobs.cohort_retention_by_week])
 def test_jobs_run_on_raw_tables(spark, sf0001, job):
     assert job(spark, sf0001).count() > 0
