@@ -80,3 +80,11 @@ def test_stream_results_equal_a_single_run(spark, delivered, tmp_path, job):
     job(spark, delivered[2], target)
     found = rows(job(spark, delivered[3], target))
     assert found and found == rows(job(spark, delivered[3]))
+
+
+def test_a_batch_lands_as_one_file_however_many_tasks_read_the_feed(spark, tmp_path):
+    rows = [(str(i), "UK", dt.datetime(2025, 1, 1 + i % 3), i % 3) for i in range(60)]
+    feed = spark.createDataFrame(rows, RAW_SCHEMAS["customer_feed"]).repartition(6)
+    assert feeds.land_batches(spark, feed, str(tmp_path)) == [0, 1, 2]
+    assert {b: len(list((tmp_path / "rows" / f"batch_id={b}").glob("*.parquet"))) for b in range(3)} == {0: 1, 1: 1, 2: 1}
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 60
