@@ -114,8 +114,7 @@ def weekly_retention(master: DataFrame, runs_attr: DataFrame) -> DataFrame:
     week = lambda c: F.date_trunc("week", c).cast("date")
     cohort = week("first_seen_date").alias("cohort_week")
     sizes = master.filter("first_seen_date is not null").groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_size"))
-    weeks = F.explode(F.sequence(week("run_start"), week("run_end"), F.expr("INTERVAL 7 DAYS"))).alias("week")
-    active = runs_attr.filter("subscription_count > 0").select("customer_id", cohort, weeks).distinct()
+    active = panel.active_spans(runs_attr.withColumn("cohort_week", week("first_seen_date")), "week", week, F.expr("INTERVAL 7 DAYS"), ("cohort_week",))
     index = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_index")
     counts = active.groupBy("cohort_week", index).agg(F.count(F.lit(1)).alias("active_customers"))
     joined = counts.join(sizes, "cohort_week")

@@ -13,6 +13,8 @@ from the runs directly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -221,12 +223,19 @@ def daily_new_customers(master: DataFrame, params: RetentionParams = DEFAULT, by
 
 
 def active_months(runs_attr: DataFrame, extra: tuple = ()) -> DataFrame:
-    """Distinct (customer, activity_month) pairs with an active day in the month.
+    """Distinct (customer, activity_month) pairs with an active day in the month."""
+    return active_spans(runs_attr, "activity_month", lambda day: F.trunc(day, "month"), one_month(), extra)
+
 
-    Runs are already partitioned by customer_id, so the distinct needs no new
-    exchange; each run explodes into the months it touches, not its days.
+def active_spans(runs: DataFrame, name: str, start: Callable[[Column], Column], step: Column, extra: tuple = ()) -> DataFrame:
+    """Distinct (customer, span) pairs with an active day in the span: months, weeks or the like.
+
+    start gives the first day of a day's span, step the length of one. A
+    customer's runs follow each other, so only the span in which the active run
+    before ended can come up again. Leaving it out spares a set of all pairs,
+    which would have to fit into the memory of the tasks.
     """
-    months = F.explode(
-        F.sequence(F.trunc("run_start", "month"), F.trunc("run_end", "month"), one_month())
-    ).alias("activity_month")
-    return runs_attr.filter(F.col("subscription_count") > 0).select("customer_id", *extra, months).distinct()
+    before = F.lag("run_end").over(Window.partitionBy("customer_id").orderBy("run_start"))
+    active = runs.filter(F.col("subscription_count") > 0).select("customer_id", *extra, "run_start", "run_end", start(before).alias("seen"))
+    spans = F.explode(F.sequence(start(F.col("run_start")), start(F.col("run_end")), step)).alias(name)
+    return active.select("customer_id", *extra, "seen", spans).filter(~F.col(name).eqNullSafe(F.col("seen"))).drop("seen")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.functions import label_or_unknown, ratio4
-from retentia.operators import cohorts
+from retentia.operators import cohorts, panel
 from retentia.params import DEFAULT
 from retentia.plans.build import RetentionBuild, job_build
 
@@ -110,11 +110,7 @@ def _rollup(b: RetentionBuild, unit: str, key: str) -> DataFrame:
     avg_active = counts.groupBy(_period_start(unit, F.col("date_day")).alias(key)).agg(
         F.avg(F.col("active_customers").cast("double")).alias("avg_daily_active")
     )
-    active = b.activity_runs.filter(F.col("subscription_count") > 0)
-    covered = active.select(
-        "customer_id",
-        F.explode(F.sequence(_period_start(unit, F.col("run_start")), _period_start(unit, F.col("run_end")), step)).alias(key),
-    ).distinct()
+    covered = panel.active_spans(b.activity_runs, key, lambda day: _period_start(unit, day), step)
     distinct_active = covered.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_active_customers"))
     new = b.daily_new.groupBy(_period_start(unit, F.col("date_day")).alias(key)).agg(
         F.sum("new_customers").alias("new_customers")

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
-from retentia.operators import cohorts, trends
+from pyspark.sql import functions as F
+
+from retentia.operators import cohorts, panel, trends
 from retentia.operators.staging import stg_acq_orders, stg_activity, stg_customers
 from retentia.plans import analysis, kpis
 from tests.test_lifecycle import build, day, rows, table
@@ -107,3 +109,11 @@ def test_labels_and_dates_are_cleaned(spark):
     found = stg_activity(table(spark, "activity", [("1", f"S{i}", *d) for i, d in enumerate(dates)]))
     flags = rows(found, "subscription_id", "is_valid_interval", "is_zero_duration", "is_from_date_parse_error")
     assert flags == [("S0", 1, 1, 0), ("S1", 0, 0, 1), ("S2", 0, 0, 1), ("S3", 0, 0, 0), ("S4", 1, 0, 0), ("S5", 0, 0, 0)]
+
+
+def test_active_months_come_once_without_a_set_of_all_pairs(spark):
+    days = [("1", "2024-01-30", "2024-02-02", 1), ("1", "2024-02-03", "2024-02-09", 0), ("1", "2024-02-10", "2024-02-11", 2), ("1", "2024-02-12", "2024-04-01", 1), ("2", "2024-02-05", "2024-02-06", 1)]
+    runs = spark.createDataFrame(days, "customer_id string, run_start string, run_end string, subscription_count long")
+    months = panel.active_months(runs.withColumns({c: F.to_date(c) for c in ("run_start", "run_end")}))
+    assert sorted((r.customer_id, r.activity_month.month) for r in months.collect()) == [("1", 1), ("1", 2), ("1", 3), ("1", 4), ("2", 2)]
+    assert "Aggregate" not in months._jdf.queryExecution().optimizedPlan().toString()
