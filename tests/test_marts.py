@@ -4,11 +4,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from retentia.plans import feeds, marts
+from retentia.plans import feeds, marts, store
 from retentia.plans.build import RetentionBuild
 from retentia.plans.catalogue import MartCatalogue, read_parts
 from retentia.plans.reference_sql import query_sql
-from retentia.plans.store import write_daily_fact
+from retentia.plans.store import write_daily_fact, write_table
 from retentia.sources.landing import RAW_SCHEMAS, read_raw
 from tests.compare import assert_same_rows, duckdb_result, spark_pandas
 
@@ -147,3 +147,20 @@ def test_refresh_empties_months_that_lose_their_last_customer(spark, tmp_path):
         feeds.refresh_daily_fact(spark, fact, old, new)
         got, want = (spark.read.parquet(p).select("customer_id", "date_day", "is_active_on_date") for p in (fact, whole))
         assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect())
+
+
+def test_days_of_the_daily_fact_are_written_in_order_without_sorting_them(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, path, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_table", write)
+    rows = [(c, "2020-01-30", "2020-02-02", 1, "2020-01-30", "UK", "A", 1) for c in ("2", "1")]
+    names = "customer_id string, run_start string, run_end string, subscription_count long, first_seen_date string, customer_country string, taxonomy_business_category_group string, is_active_customer int"
+    runs = spark.createDataFrame(rows, names).withColumns({c: F.to_date(c) for c in ("run_start", "run_end", "first_seen_date")})
+    write_daily_fact(runs, str(tmp_path / "fact"))
+    month = spark.read.parquet(str(tmp_path / "fact" / "month_start_date=2020-02-01"))
+    assert [(r.customer_id, r.date_day.day) for r in month.collect()] == [("1", 1), ("1", 2), ("2", 1), ("2", 2)]
+    assert plans[0].index("Generate explode(sequence(run_start") < plans[0].index("Sort")
