@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions import blank_to_null, canonical_country, clean_trim, parse_date
+from retentia.functions import blank_to_null, canonical_country, clean_trim, trimmed_date
 from retentia.params import DEFAULT, RetentionParams
 
 
@@ -53,20 +53,19 @@ def stg_activity(activity: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     becomes NULL and so reads as an open term. Columns named in `keep` are
     passed through unchanged after the typed ones.
     """
-    from_text = blank_to_null("from_date")
-    from_date = parse_date("from_date")
+    texts = ("customer_id", "subscription_id", "from_date", "to_date")
+    trimmed = activity.select(*keep, *(clean_trim(c).alias(f"{c}_text") for c in texts))
     typed_once = F.struct(
-        clean_trim("customer_id").alias("customer_id"),
-        clean_trim("subscription_id").alias("subscription_id"),
-        from_date.alias("from_date"),
-        parse_date("to_date").alias("to_date"),
-        F.when(from_text.isNotNull() & from_date.isNull(), 1).otherwise(0).alias("is_from_date_parse_error"),
+        trimmed_date(F.col("from_date_text")).alias("from_date"),
+        trimmed_date(F.col("to_date_text")).alias("to_date"),
     )
     # The typed values come out of a generator (inline of a one-element
     # array): filters on the flags below (such as is_valid_interval = 1) are
     # then evaluated on these columns instead of being pushed into the scan
-    # with every trim and date parse copied into the predicate.
-    typed = activity.select(*keep, F.inline(F.array(typed_once)))
+    # with every date parse copied into the predicate. The texts are trimmed
+    # in a step before it, once for all their uses.
+    typed = trimmed.select("*", F.inline(F.array(typed_once)))
+    typed = typed.withColumnsRenamed({"customer_id_text": "customer_id", "subscription_id_text": "subscription_id"})
     invalid = (
         F.col("customer_id").isNull()
         | (F.col("customer_id") == "")
@@ -84,7 +83,7 @@ def stg_activity(activity: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(F.col("to_date").isNotNull() & (F.col("to_date") == F.col("from_date")), 1)
         .otherwise(0)
         .alias("is_zero_duration"),
-        "is_from_date_parse_error",
+        F.when((F.col("from_date_text") != "") & F.col("from_date").isNull(), 1).otherwise(0).alias("is_from_date_parse_error"),
         *keep,
     )
 

@@ -117,3 +117,15 @@ def test_active_months_come_once_without_a_set_of_all_pairs(spark):
     months = panel.active_months(runs.withColumns({c: F.to_date(c) for c in ("run_start", "run_end")}))
     assert sorted((r.customer_id, r.activity_month.month) for r in months.collect()) == [("1", 1), ("1", 2), ("1", 3), ("1", 4), ("2", 2)]
     assert "Aggregate" not in months._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_activity_texts_are_trimmed_once_for_all_uses(spark):
+    raw = table(spark, "activity", [(" 1", "S ", "\t2024-1-05 ", "0000-01-01"), ("1", "S", "2024", " "), ("1", "S", " ", "2024-02-30")])
+    typed = stg_activity(raw)
+    assert [(r.from_date, r.to_date, r.is_from_date_parse_error) for r in typed.collect()] == [(dt.date(2024, 1, 5), None, 0), (None, None, 1), (None, None, 0)]
+    assert typed._jdf.queryExecution().optimizedPlan().toString().lower().count("trim(") <= 8
+
+
+def test_builds_bound_the_shuffled_data_of_a_task(spark):
+    build(spark, MEMBERS)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
