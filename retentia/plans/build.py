@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retentia.operators import cohorts, customers, intervals, panel, staging
 from retentia.params import DEFAULT, RetentionParams
 from retentia.plans.store import materialise
-from retentia.session import run_dir
+from retentia.session import bound_partitions, run_dir
 from retentia.sources import read_raw_tables
 
 
@@ -42,6 +42,7 @@ class RetentionBuild:
         self.raw = raw
         self.params = params
         self.work_dir = work_dir
+        bound_partitions(spark)
 
     @classmethod
     def from_path(
