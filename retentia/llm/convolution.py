@@ -44,8 +44,20 @@ class ConvolutionalClassifier:
         x = self.weights["embedding"][ids]
         return x.sum(axis=2) if ids.ndim == 3 else x
 
-    def pooled(self, ids: np.ndarray) -> np.ndarray:
-        """Features (rows, widths * filters): each filter's largest response, at least 0.
+    def rows(self) -> np.ndarray:
+        """All weights in rows of `dimensions` numbers, each symbol's embedding in one; the last row is filled with zeros."""
+        flat = np.concatenate([w.ravel() for w in self.weights.values()])
+        return np.pad(flat, (0, -len(flat) % self.dimensions)).reshape(-1, self.dimensions)
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        """Take over weights that `rows` gave."""
+        flat, at = rows.ravel(), 0
+        for k, w in self.weights.items():
+            self.weights[k] = flat[at : at + w.size].reshape(w.shape).copy()
+            at += w.size
+
+    def pooled(self, ids: np.ndarray, rectified: bool = True) -> np.ndarray:
+        """Features (rows, widths * filters): each filter's largest response, at least 0 if rectified.
 
         All widths share one product: filters and positions lie along the rows
         and columns of flat matrices, and narrow filters are filled with zeros.
@@ -68,7 +80,8 @@ class ConvolutionalClassifier:
                 patches[j, :, : rows * n - j] = x[:, j:]
             found = kernel @ patches.reshape(longest * d, -1)
             out.append(found.reshape(-1, rows, n)[:, :, : ids.shape[1]].max(axis=2).T)
-        return np.maximum(np.concatenate(out) + bias, 0) if out else np.zeros((0, len(bias)), np.float32)
+        found = np.concatenate(out) + bias if out else np.zeros((0, len(bias)), np.float32)
+        return np.maximum(found, 0) if rectified else found
 
     def _padded(self, ids: np.ndarray) -> np.ndarray:
         return np.pad(ids, [(0, 0), (0, max(self.widths) - 1), (0, 0)][: ids.ndim])
@@ -89,12 +102,13 @@ class ConvolutionalClassifier:
         z = np.exp(z - z.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
-    def _gradients(self, ids: np.ndarray, labels: np.ndarray, keep: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, ids: np.ndarray, labels: np.ndarray, keep: np.ndarray, importance: np.ndarray) -> dict[str, np.ndarray]:
         features, where = self._responses(ids)
         used = features * keep
         error = self.probabilities(used)
         error[np.arange(len(labels)), labels] -= 1
         error /= len(labels)
+        error *= importance[labels].astype(np.float32)[:, None]
         grads = {"out": used.T @ error, "out_bias": error.sum(axis=0), "embedding": np.zeros_like(self.weights["embedding"])}
         padded = self._padded(ids)
         back = (error @ self.weights["out"].T) * keep * (features > 0)
@@ -114,8 +128,9 @@ class ConvolutionalClassifier:
         grads["embedding"][0] = 0
         return grads
 
-    def fit(self, batches: list[tuple[np.ndarray, np.ndarray]], epochs: int, rate: float = 0.01, dropout: float = 0.2) -> ConvolutionalClassifier:
-        """Adam over (ids, labels) batches; the batches of an epoch come in random order."""
+    def fit(self, batches: list[tuple[np.ndarray, np.ndarray]], epochs: int, rate: float = 0.01, dropout: float = 0.2, importance: np.ndarray | None = None) -> ConvolutionalClassifier:
+        """Adam over (ids, labels) batches; the batches of an epoch come in random order. importance: weight of each class, 1 if not given."""
+        importance = np.ones(self.classes) if importance is None else importance
         rng = np.random.default_rng(self.seed)
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         step = 0
@@ -125,7 +140,7 @@ class ConvolutionalClassifier:
                 ids, labels = batches[i]
                 keep = (rng.random((len(ids), len(self.widths) * self.filters)) >= dropout).astype(np.float32) / (1 - dropout)
                 step += 1
-                for k, g in self._gradients(ids, labels, keep).items():
+                for k, g in self._gradients(ids, labels, keep, importance).items():
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.01 * (g * g - second[k])
                     scale = pace / (1 - 0.9**step)

@@ -72,3 +72,13 @@ def test_toxic_word_is_found_in_held_out_and_long_texts(spark, texts):
     scores = {r.doc_id: r.predicted for r in toxicity.score_documents(odd, model).collect()}
     assert scores == {1: 0, 2: 0, 3: 1}
     assert toxicity.without_toxic(odd, model).count() == 2
+
+
+def test_toxicity_learns_from_long_texts_too(spark, texts):
+    # "zarrik" stands for an insult that only very long texts hold.
+    filler = lambda n: "tokrik mabsut " * n
+    long = [(1000 + i, f"{filler(4000)} zarrik {filler(i)}", "aa", 1) for i in range(20)]
+    docs = spark.createDataFrame(texts + long, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame([(1, f"{filler(8)} zarrik {filler(8)}"), (2, filler(16))], "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score_documents(unseen, model).collect()} == {1: 1, 2: 0}
