@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -31,6 +32,10 @@ TEXTS = 256
 WORDS = 1024
 PUNCTUATION = byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+#: Second bytes of the Latin letters from À to ÿ in UTF-8, and the first byte of them all.
+ACCENTED, ACCENT = byte_set((0x80, 0x96), (0x98, 0xB6), (0xB8, 0xBF)), 0xC3
+#: Words in which normalising changes nothing but the case.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: How special tokens begin.
 SPECIAL = b"<|"
 
@@ -110,11 +115,26 @@ def word_ids(path: str) -> WordIds:
         # Spark's tasks use all cores already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own = Tokenizer.from_file(path)
+        tokenize = own.model.tokenize
+        # How the model spells letters: in lower case, those beyond ASCII as their bytes.
+        spelled = {ord(c): own.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(0x100)) if PLAIN.fullmatch(c)}
+
+        def plain(word: bytes) -> str | None:
+            """The word as the model takes it, or None if it has to be normalised and split."""
+            text = word.decode()
+            if word.isalpha() and word.islower():  # only a-z
+                return text
+            return text.translate(spelled) if PLAIN.fullmatch(text) else None
 
         def encode(words: list[bytes]) -> Iterator[bytes]:
             for i in range(0, len(words), WORDS):
-                for found in own.encode_batch_fast([w.decode() for w in words[i : i + WORDS]], add_special_tokens=False):
-                    yield struct.pack(f"<{len(found)}I", *found.ids)
+                some = words[i : i + WORDS]
+                # Normalising and splitting take most of the time, so only other words go through them.
+                texts = [plain(w) for w in some]
+                others = iter(own.encode_batch_fast([w.decode() for w, t in zip(some, texts, strict=True) if t is None], add_special_tokens=False))
+                for text in texts:
+                    ids = next(others).ids if text is None else [t.id for t in tokenize(text)]
+                    yield struct.pack(f"<{len(ids)}I", *ids)
 
         _words[path] = WordIds(encode)
     return _words[path]
@@ -127,7 +147,8 @@ def split_words(texts: pa.Array) -> list[list[bytes]]:
     words to encode. Texts that may hold special tokens are only cut at spaces.
     """
     data, offsets = text_bytes(texts)
-    ends = np.flatnonzero(ALPHANUMERIC[data[:-1]] & PUNCTUATION[data[1:]]) + 1
+    last = np.flatnonzero(PUNCTUATION[data[1:]])
+    ends = last[ALPHANUMERIC[data[last]] | ACCENTED[data[last]] & (data[last - 1] == ACCENT)] + 1
     cut = np.insert(data, ends, ord(" ")).tobytes().lower()
     whole, at = data.tobytes(), (offsets + np.searchsorted(ends, offsets)).tolist()
     # A cut between two texts belongs to neither, as a space it adds no word.

@@ -3,8 +3,10 @@
 import math
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from retentia.llm import byte_pairs, likelihood, packing, sharding, url_rules
@@ -52,6 +54,24 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert max(filled) <= 256 and sum(f < 256 for f in filled) <= 1
 
 
+def test_plain_words_are_encoded_without_normalising_them(monkeypatch):
+    path = tokenizer("word_bpe_49k.json")
+    own, normalised = Tokenizer.from_file(path), []
+
+    def encode_batch_fast(words, **options):
+        normalised.extend(words)
+        return own.encode_batch_fast(words, **options)
+
+    watched = SimpleNamespace(model=own.model, pre_tokenizer=own.pre_tokenizer, encode_batch_fast=encode_batch_fast)
+    monkeypatch.setattr(packing, "Tokenizer", SimpleNamespace(from_file=lambda _: watched))
+    monkeypatch.setattr(packing, "_words", {})
+    texts = ["Unseen words, ÉCLAIRS (naïveté). Straße: ÿ×ÿ÷ǆ it's 12é", "e\u0301te\u0301 ñ\u0303 ΑΣ"]
+    found = packing.word_ids(path).join(packing.split_words(pa.array(texts)))
+    assert [numbers(ids) for ids in found] == [own.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not {"unseen", "words", "Éclairs", "naïveté", "straße"} & set(normalised)
+    assert "ΑΣ" in {w.upper() for w in normalised}
+
+
 def test_shards_are_even_and_keep_equal_keys_together(spark):
     rows = [(i, i % 400, 1 + i % 7, "x") for i in range(4000)] + [(i, -5, 4, "x") for i in range(4000, 7000)]
     rows += [(i, -6, 2, "x") for i in range(7000, 10_000)]
